@@ -2,59 +2,66 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["mail_files", "mail_label_lines", "mail_scores", "stays", "stay_scores"]
 
 
-def duck(folder: str, sql: str) -> pd.DataFrame:
+def duck_connection(folder: str):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duck_connection(folder)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        v = v.tolist()
+        return "NaN" if math.isnan(v) else round(v, 6)
+    if isinstance(v, int):
+        return v
+    if hasattr(v, "is_integer") and not isinstance(v, float):  # Decimal
+        return round(float(v), 6)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        v = v.item()
-        if isinstance(v, float):
-            return round(v, 6)
+    if hasattr(v, "toArray"):
+        return tuple(_norm(float(x)) for x in v.toArray())
     return v
 
 
-def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in df[columns].itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _key(r):
+    return tuple((x is None, str(x)) for x in r)
+
+
+def normalised(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
 def assert_same(spark_df, folder: str, sql: str) -> None:
-    got = spark_df.toPandas()
-    want = duck(folder, sql)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows(got, list(got.columns)), rows(want, list(want.columns))
-    assert len(g) == len(w), (len(g), len(w))
-    for a, b in zip(g, w):
+    got_cols = spark_df.columns
+    got = normalised(spark_df.collect())
+    want_cols, want_rows = duck(folder, sql)
+    want = normalised(want_rows)
+    assert list(got_cols) == list(want_cols), (got_cols, want_cols)
+    assert len(got) == len(want), (len(got), len(want))
+    for a, b in zip(got, want):
         assert a == b, (a, b)
