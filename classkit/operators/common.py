@@ -29,6 +29,12 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: str, versions_col
     return ranked.where(F.col("_rn") == F.col("_n")).drop("_rn", "_n")
 
 
+def first_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
+    """Keep the first row per key under ``order`` (one shuffle on the key, one local sort)."""
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def sparse_entries(vector: Column, index_name: str = "idx", value_name: str = "value") -> Column:
     """Array of ``(index, value)`` structs for the non-zero slots of an ML vector (JVM side)."""
     from pyspark.ml.functions import vector_to_array
