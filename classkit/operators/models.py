@@ -46,13 +46,13 @@ def require_classes(df: DataFrame, label: str, classes: Sequence[float], fold: s
             raise ValueError(f"classes {missing} have no training rows")
 
 
-def tune(estimator, reg_param, grid: Sequence[float], evaluator, train: DataFrame, fold_col: str,
+def tune(estimator, reg_param, grid: Sequence[float], evaluator, train: DataFrame, fold_col: str, folds: int,
          parallelism: int = presets.FIT_PARALLELISM) -> CrossValidatorModel:
     """Grid search over ``reg_param`` with folds given by ``fold_col``; the best setting
     (largest mean metric, earliest on ties) is refitted on all of ``train``."""
     params = ParamGridBuilder().addGrid(reg_param, list(grid)).build()
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=params, evaluator=evaluator,
-                        foldCol=fold_col, parallelism=parallelism)
+                        foldCol=fold_col, numFolds=folds, parallelism=parallelism)
     return cv.fit(train)
 
 
