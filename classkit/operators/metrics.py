@@ -151,3 +151,26 @@ def precision_recall(pairs: DataFrame, classes: list[int], label: str = "label",
         F.round(F.when(F.col("pp") > 0, F.col("tp") / F.col("pp")), digits).alias("precision"),
         F.round(F.when(F.col("ap") > 0, F.col("tp") / F.col("ap")), digits).alias("recall"),
     )
+
+
+def holdout_report(scored: DataFrame, out_path: str | None = None, split: str = "split",
+                   label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row: ``train_rows``, ``test_rows`` and ``test_error`` (share of test rows predicted wrongly).
+
+    One aggregate over the scored rows; written to ``out_path`` when given.
+    """
+    is_test = F.col(split) == "test"
+    agg = scored.agg(
+        F.sum((F.col(split) == "train").cast("long")).alias("train_rows"),
+        F.sum(is_test.cast("long")).alias("test_rows"),
+        F.sum((is_test & (F.col(label) != F.col(prediction))).cast("long")).alias("_wrong"),
+    )
+    report = agg.select(
+        F.coalesce("train_rows", F.lit(0)).alias("train_rows"),
+        F.coalesce("test_rows", F.lit(0)).alias("test_rows"),
+        F.round(F.when(F.col("test_rows") > 0, F.col("_wrong") / F.col("test_rows")), 6).alias("test_error"),
+    )
+    if out_path:
+        report.write.mode("overwrite").parquet(out_path)
+        return report.sparkSession.read.parquet(out_path)
+    return report
