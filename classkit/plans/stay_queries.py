@@ -133,3 +133,60 @@ def stay_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 def code_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     df = stay_ops.with_code_arrays(latest(spark, folder))
     return embed.vocabulary(df, {c: c for c in presets.CODE_LISTS})
+
+
+# -- approximate profiles ------------------------------------------------------
+
+LAB_MEASUREMENTS = ["hemoglobin", "creatinine", "albumin"]
+QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
+
+
+def approx_distinct_codes(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Distinct codes per list column over all extract rows, by HyperLogLog++ (``rsd`` = relative std dev).
+
+    One aggregate with a fixed-size sketch per column; the exact count would
+    need a shuffle of every distinct code.
+    """
+    df = stay_ops.with_code_arrays(raw_stays(spark, folder))
+    parts = [
+        df.select(F.explode(c).alias("code")).agg(F.approx_count_distinct("code", rsd).alias("d"))
+        .select(F.lit(c).alias("list_name"), F.col("d").cast("double").alias("distinct_estimate"))
+        for c in presets.CODE_LISTS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def approx_lab_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+    """Deciles and quartiles of the lab values of the latest stays (Greenwald-Khanna sketch,
+    rank error about 1/accuracy); values always come from the data."""
+    df = latest(spark, folder)
+    parts = []
+    for m in LAB_MEASUREMENTS:
+        col = F.col(m)
+        vals = df.where(col.isNotNull() & ~F.isnan(col))
+        agg = vals.agg(F.percentile_approx(col, QUANTILES, accuracy).alias("q"), F.count(F.lit(1)).alias("n"))
+        rows = agg.select(F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in QUANTILES]).alias("p"),
+                                                 F.col("q").alias("value"))).alias("z"), "n")
+        parts.append(rows.select(F.lit(m).alias("measurement"), F.col("z.p").alias("p"),
+                                 F.col("z.value").alias("value"), "n"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def approx_code_frequencies(spark: SparkSession, folder: str, cutoff: float = 0.015) -> DataFrame:
+    """Primary diagnosis codes whose share of all codes is at least ``cutoff``.
+
+    Counts are exact partial aggregates (the code pool is bounded), so every
+    code above 2% is reported, none below 1%, and ``est_share`` is the share itself.
+    """
+    codes = stay_ops.with_code_arrays(latest(spark, folder)).select(F.explode("diag_pri").alias("code"))
+    counts = codes.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    from pyspark.sql import Window
+
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    return counts.select("code", share.alias("est_share")).where(F.col("est_share") >= cutoff)

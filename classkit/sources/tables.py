@@ -20,8 +20,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     The source is the folder itself, filtered to the table's files, so that a
     table stored as one file or as many part files streams the same way.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet*")
+    pattern = f"{name}.parquet*"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
