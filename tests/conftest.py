@@ -47,6 +47,12 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_folder(request) -> str:
+    """The regular sf0.01 tables, and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="classkit-", dir="/tmp")

@@ -30,5 +30,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, query, reference):
-    assert_same(query(spark, sf001), sf001, reference)
+def test_matches_reference_sql(spark, table_folder, query, reference):
+    assert_same(query(spark, table_folder), table_folder, reference)
