@@ -85,8 +85,7 @@ def fit_stay_features(prepared: DataFrame, keep_unseen: bool = False, seed: int
     widths = {m: s - 1 for m, s in zip(presets.MEASUREMENTS, bin_encoder.categorySizes)}
     extra = 1 if keep_unseen else 0
     widths.update({i: s - 1 + extra for i, s in zip(presets.INDICATORS, indicator_encoder.categorySizes)})
-    w2v = {c: embed.fit_code_vectors(prepared, CODES_OUT[c], EMBED_OUT[c], seed=seed, num_partitions=num_partitions)
-           for c in presets.CODE_LISTS}
+    w2v = fit_code_models(prepared, seed, num_partitions)
     assembler = VectorAssembler(
         inputCols=[ONE_HOT_OUT[n] for n in presets.ONE_HOT_ORDER] + [EMBED_OUT[c] for c in presets.CODE_LISTS],
         outputCol=FEATURES,
@@ -95,6 +94,22 @@ def fit_stay_features(prepared: DataFrame, keep_unseen: bool = False, seed: int
     return StayFeatures(model=model, widths=widths, word2vec=w2v)
 
 
+def fit_code_models(prepared: DataFrame, seed: int = presets.EMBED_SEED,
+                    num_partitions: int = presets.EMBED_PARTITIONS) -> dict[str, object]:
+    """One skip-gram model per code list.  The five fits are independent Spark jobs,
+    submitted from concurrent threads so their training tasks run side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import inheritable_thread_target
+
+    def fit(c: str):
+        return embed.fit_code_vectors(prepared, CODES_OUT[c], EMBED_OUT[c], seed=seed, num_partitions=num_partitions)
+
+    with ThreadPoolExecutor(max_workers=len(presets.CODE_LISTS)) as pool:
+        fitted = list(pool.map(inheritable_thread_target(fit), presets.CODE_LISTS))
+    return dict(zip(presets.CODE_LISTS, fitted))
+
+
 def one_hot_stages(prepared: DataFrame) -> tuple[PipelineModel, dict[str, int]]:
     """Only the binning and one-hot stages (no embeddings), with block widths."""
     binner = bucketizer()

@@ -10,7 +10,7 @@ from classkit.functions import hashing
 from classkit.operators import embed
 from classkit.operators import stay_features as sf
 from classkit.operators import stays as stay_ops
-from classkit.operators.common import share_of_total, sparse_entries
+from classkit.operators.common import share_of_total
 from classkit.sources.tables import read_table
 
 
@@ -57,10 +57,31 @@ def bucketize(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("stay_id", "stay_days", stay_ops.stay_class(F.col("stay_days")).alias("stay_class"))
 
 
-def _one_hot_frame(spark: SparkSession, folder: str):
+def _one_hot_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """``stay_id, feature, slot, offset`` of every set one-hot slot.
+
+    Widths come from the fitted encoders; with the last category dropped, a
+    value below its block's width sets that slot and a value equal to the
+    width sets none, so the slots follow from the bin and indicator values
+    with plain expressions (no vectors are built).  ``offset`` is the
+    block's start in the assembled vector.
+    """
     prepared = sf.prepare(latest(spark, folder))
-    model, widths = sf.one_hot_stages(prepared)
-    return model.transform(prepared), widths
+    _, widths = sf.one_hot_stages(prepared)
+    binned = sf.bucketizer().transform(prepared)
+    offsets, start = {}, 0
+    for n in presets.ONE_HOT_ORDER:
+        offsets[n] = start
+        start += widths[n]
+    value = {m: F.col(f"{m}_bin").cast("int") for m in presets.MEASUREMENTS}
+    value.update({i: F.col(i).cast("int") for i in presets.INDICATORS})
+    blocks = F.array(*[
+        F.struct(F.lit(n).alias("feature"), value[n].alias("slot"), F.lit(widths[n]).alias("width"),
+                 F.lit(offsets[n]).alias("offset"))
+        for n in presets.ONE_HOT_ORDER
+    ])
+    rows = binned.select("stay_id", F.explode(blocks).alias("b")).select("stay_id", "b.*")
+    return rows.where(F.col("slot") < F.col("width"))
 
 
 def stay_bins(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,15 +99,7 @@ def tokenize_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """``stay_id, feature, slot`` for every set one-hot slot of the eleven blocks."""
-    encoded, _ = _one_hot_frame(spark, folder)
-    blocks = F.array(*[
-        F.struct(F.lit(n).alias("feature"), sparse_entries(F.col(sf.ONE_HOT_OUT[n]), "slot", "value").alias("e"))
-        for n in presets.ONE_HOT_ORDER
-    ])
-    per_block = encoded.select("stay_id", F.explode(blocks).alias("b"))
-    return per_block.select("stay_id", F.col("b.feature").alias("feature"), F.explode("b.e").alias("x")).select(
-        "stay_id", "feature", F.col("x.slot").cast("int").alias("slot")
-    )
+    return _one_hot_slots(spark, folder).select("stay_id", "feature", "slot")
 
 
 def indicator_widths(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,13 +111,9 @@ def indicator_widths(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """``stay_id, idx, value`` of the eleven one-hot blocks assembled in the fixed order."""
-    from pyspark.ml.feature import VectorAssembler
-
-    encoded, _ = _one_hot_frame(spark, folder)
-    assembled = VectorAssembler(inputCols=[sf.ONE_HOT_OUT[n] for n in presets.ONE_HOT_ORDER],
-                                outputCol="onehot").transform(encoded)
-    entries = assembled.select("stay_id", F.explode(sparse_entries(F.col("onehot"))).alias("e"))
-    return entries.select("stay_id", F.col("e.idx").cast("int").alias("idx"), F.col("e.value").alias("value"))
+    slots = _one_hot_slots(spark, folder)
+    return slots.select("stay_id", (F.col("offset") + F.col("slot")).cast("int").alias("idx"),
+                        F.lit(1.0).alias("value"))
 
 
 def feature_width(spark: SparkSession, folder: str) -> DataFrame:
