@@ -199,3 +199,21 @@ def approx_code_frequencies(spark: SparkSession, folder: str, cutoff: float = 0.
 
     share = F.col("n") / F.sum("n").over(Window.partitionBy())
     return counts.select("code", share.alias("est_share")).where(F.col("est_share") >= cutoff)
+
+
+def stay_label_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How corrected extracts move stays between classes.
+
+    Per stay, the class of stay_days in its first and in its latest extract
+    (``min_by``/``max_by`` on extracted_at: fixed-width partial aggregates, one
+    shuffle on stay_id); then one row per (first_class, latest_class) pair that
+    differs, with the number of such stays.
+    """
+    per_stay = raw_stays(spark, folder).groupBy("stay_id").agg(
+        F.min_by("stay_days", "extracted_at").alias("first_days"),
+        F.max_by("stay_days", "extracted_at").alias("latest_days"),
+    )
+    classes = per_stay.select(stay_ops.stay_class(F.col("first_days")).alias("first_class"),
+                              stay_ops.stay_class(F.col("latest_days")).alias("latest_class"))
+    changed = classes.where(~F.col("first_class").eqNullSafe(F.col("latest_class")))
+    return changed.groupBy("first_class", "latest_class").agg(F.count(F.lit(1)).alias("stays"))

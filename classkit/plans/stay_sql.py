@@ -128,3 +128,12 @@ CODE_VOCABULARY_SQL = _with(LATEST_CTE) + "\nUNION ALL\n".join(
     f"GROUP BY code HAVING count(*) >= {presets.EMBED_MIN_COUNT}"
     for c in presets.CODE_LISTS
 )
+
+STAY_LABEL_DRIFT_SQL = f"""
+WITH per AS (SELECT stay_id, arg_min_null(stay_days, extracted_at) AS first_days, arg_max_null(stay_days, extracted_at) AS latest_days
+             FROM stays GROUP BY stay_id),
+c AS (SELECT {_bin('first_days', presets.STAY_CLASS_EDGES)} AS first_class,
+             {_bin('latest_days', presets.STAY_CLASS_EDGES)} AS latest_class FROM per)
+SELECT first_class, latest_class, count(*) AS stays FROM c
+WHERE first_class IS DISTINCT FROM latest_class GROUP BY first_class, latest_class
+"""

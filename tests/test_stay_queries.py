@@ -24,6 +24,7 @@ CASES = [
     (q.split_rows, sql.SPLIT_ROWS_SQL),
     (q.stay_null_profile, sql.STAY_NULL_PROFILE_SQL),
     (q.code_vocabulary, sql.CODE_VOCABULARY_SQL),
+    (q.stay_label_drift, sql.STAY_LABEL_DRIFT_SQL),
 ]
 
 
