@@ -31,9 +31,17 @@ def _negatives_below(per_score: DataFrame, keys: list[str], order: str) -> DataF
     added as offsets.  No group has to fit in one task.
     """
     ranged = per_score.repartitionByRange(*keys, order).withColumn("_pid", F.spark_partition_id())
-    local = Window.partitionBy("_pid", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_local_below", F.coalesce(F.sum("_neg").over(local), F.lit(0)))
-    totals = ranged.groupBy("_pid", *keys).agg(F.sum("_neg").alias("_part_neg"))
+    part = Window.partitionBy("_pid", *keys)
+    local = part.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # One window pass gives each row its running sum and its partition's total.  The result
+    # is written once to the shared checkpoint folder, so the partition ids read by the
+    # offsets branch and by the rows are the same materialised values.
+    from classkit.storage import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(per_score.sparkSession)
+    ranged = ranged.withColumn("_local_below", F.coalesce(F.sum("_neg").over(local), F.lit(0))).withColumn(
+        "_part_neg", F.sum("_neg").over(part)).checkpoint(eager=True)
+    totals = ranged.select("_pid", *keys, "_part_neg").distinct()
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_part_neg").over(earlier), F.lit(0))).drop("_part_neg")
     return ranged.join(offsets, ["_pid", *keys], "inner").withColumn(
@@ -42,6 +50,7 @@ def _negatives_below(per_score: DataFrame, keys: list[str], order: str) -> DataF
 
 
 def _auc_from_counts(per_score: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """AUC from per-(group, score) counts."""
     below = _negatives_below(per_score, keys, order)
     summed = below.groupBy(*keys).agg(
         F.sum("_pos").alias("positives"),
