@@ -153,38 +153,31 @@ QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 def approx_distinct_codes(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Distinct codes per list column over all extract rows, by HyperLogLog++ (``rsd`` = relative std dev).
 
-    One aggregate with a fixed-size sketch per column; the exact count would
-    need a shuffle of every distinct code.
+    One scan: the five lists are exploded together, tagged by column, and each
+    column's codes feed a fixed-size sketch; the exact count would need a
+    shuffle of every distinct code.
     """
     df = stay_ops.with_code_arrays(raw_stays(spark, folder))
-    parts = [
-        df.select(F.explode(c).alias("code")).agg(F.approx_count_distinct("code", rsd).alias("d"))
-        .select(F.lit(c).alias("list_name"), F.col("d").cast("double").alias("distinct_estimate"))
-        for c in presets.CODE_LISTS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    codes = embed.tagged_codes(df, {c: c for c in presets.CODE_LISTS})
+    return codes.groupBy("list_name").agg(
+        F.approx_count_distinct("code", rsd).cast("double").alias("distinct_estimate"))
 
 
 def approx_lab_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
-    """Deciles and quartiles of the lab values of the latest stays (Greenwald-Khanna sketch,
-    rank error about 1/accuracy); values always come from the data."""
+    """Deciles and quartiles of the lab values of the latest stays (Greenwald-Khanna sketches,
+    rank error about 1/accuracy), all three from one aggregate; values come from the data."""
     df = latest(spark, folder)
-    parts = []
+    aggs = []
     for m in LAB_MEASUREMENTS:
-        col = F.col(m)
-        vals = df.where(col.isNotNull() & ~F.isnan(col))
-        agg = vals.agg(F.percentile_approx(col, QUANTILES, accuracy).alias("q"), F.count(F.lit(1)).alias("n"))
-        rows = agg.select(F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in QUANTILES]).alias("p"),
-                                                 F.col("q").alias("value"))).alias("z"), "n")
-        parts.append(rows.select(F.lit(m).alias("measurement"), F.col("z.p").alias("p"),
-                                 F.col("z.value").alias("value"), "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        value = F.when(~F.isnan(m), F.col(m))
+        aggs += [F.percentile_approx(value, QUANTILES, accuracy).alias(f"{m}_q"), F.count(value).alias(f"{m}_n")]
+    wide = df.agg(*aggs)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measurement"), F.lit(p).alias("p"), F.col(f"{m}_q")[i].alias("value"),
+                 F.col(f"{m}_n").alias("n"))
+        for m in LAB_MEASUREMENTS for i, p in enumerate(QUANTILES)
+    ])).alias("r")
+    return wide.select(rows).select("r.*")
 
 
 def approx_code_frequencies(spark: SparkSession, folder: str, cutoff: float = 0.015) -> DataFrame:

@@ -63,3 +63,27 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf0001, scratch_dir, que
     assert_same(final, sf0001, reference)
     again = query(spark, live, out_dir=out, max_files_per_trigger=1)
     assert normalised(again.collect()) == normalised(final.collect())
+
+
+def test_streamed_scores_equal_batch_scores_across_a_restart(spark, sf0001, scratch_dir):
+    from classkit.operators import mail as mail_ops
+    from classkit.plans import text_job
+    from classkit.sources.tables import read_table
+
+    frame, _ = text_job.model_frame(spark, sf0001)
+    model = text_job.fit_single(text_job.train_split(frame))
+    staged, live = os.path.join(scratch_dir, "staged"), os.path.join(scratch_dir, "live")
+    os.makedirs(staged)
+    os.makedirs(live)
+    pieces = _split_table(sf0001, "mail_files", staged, 3)
+    out = os.path.join(scratch_dir, "out")
+    os.rename(pieces[0], os.path.join(live, os.path.basename(pieces[0])))
+    q.stream_score_mails(spark, live, out_dir=out, max_files_per_trigger=1, model=model)
+    for p in pieces[1:]:
+        os.rename(p, os.path.join(live, os.path.basename(p)))
+    streamed = q.stream_score_mails(spark, live, out_dir=out, max_files_per_trigger=1, model=model)
+    files = mail_ops.distinct_files(read_table(spark, sf0001, "mail_files"), ["path", "content"])
+    batch = text_job.score_mails(files, model)
+    got, want = normalised(streamed.collect()), normalised(batch.collect())
+    assert len({r[0] for r in got}) == len(got)
+    assert got == want
