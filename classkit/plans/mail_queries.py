@@ -72,9 +72,12 @@ def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     return label_ops.label_balance(_lines(spark, folder))
 
 
-def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """``path, mail_id, label`` of every labelled mail (dropped paths: ``unlabeled_mails``)."""
-    labelled, _ = labelled_mails(spark, folder)
+def attach_labels(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """``path, mail_id, label`` of every labelled mail; the dropped paths and their
+    reasons are written beside it (``<run>/dropped``)."""
+    out = out_dir or storage.new_run_dir(spark, "attach_labels")
+    labelled, dropped = labelled_mails(spark, folder)
+    dropped.write.mode("overwrite").parquet(f"{out}/dropped")
     return labelled.select("path", "mail_id", "label")
 
 

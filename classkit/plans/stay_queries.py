@@ -210,3 +210,19 @@ def stay_label_drift(spark: SparkSession, folder: str) -> DataFrame:
                               stay_ops.stay_class(F.col("latest_days")).alias("latest_class"))
     changed = classes.where(~F.col("first_class").eqNullSafe(F.col("latest_class")))
     return changed.groupBy("first_class", "latest_class").agg(F.count(F.lit(1)).alias("stays"))
+
+
+def patient_stay_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per patient: distinct stays, mean days of stay and stays per class (latest versions).
+
+    The unidentified-patient placeholder holds a large share of all rows; every
+    step is a partial (map-side) aggregate, so that patient's rows are reduced
+    in every task before the shuffle and never meet in one task as raw rows.
+    """
+    current = latest(spark, folder)
+    cls = stay_ops.stay_class(F.col("stay_days"))
+    return current.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.round(F.avg("stay_days"), 6).alias("mean_stay_days"),
+        *[F.count(F.when(cls == c, 1)).alias(f"class_{c}") for c in range(presets.NUM_STAY_CLASSES)],
+    )

@@ -137,3 +137,7 @@ c AS (SELECT {_bin('first_days', presets.STAY_CLASS_EDGES)} AS first_class,
 SELECT first_class, latest_class, count(*) AS stays FROM c
 WHERE first_class IS DISTINCT FROM latest_class GROUP BY first_class, latest_class
 """
+
+PATIENT_STAY_LOAD_SQL = _with(LATEST_CTE) + "SELECT patient_id, count(*) AS stays, round(avg(stay_days), 6) AS mean_stay_days, " + \
+    ", ".join(f"CAST(sum(CASE WHEN {STAY_CLASS_EXPR} = {c} THEN 1 ELSE 0 END) AS BIGINT) AS class_{c}"
+              for c in range(presets.NUM_STAY_CLASSES)) + " FROM latest GROUP BY patient_id"

@@ -25,6 +25,7 @@ CASES = [
     (q.stay_null_profile, sql.STAY_NULL_PROFILE_SQL),
     (q.code_vocabulary, sql.CODE_VOCABULARY_SQL),
     (q.stay_label_drift, sql.STAY_LABEL_DRIFT_SQL),
+    (q.patient_stay_load, sql.PATIENT_STAY_LOAD_SQL),
 ]
 
 
