@@ -33,7 +33,8 @@ def stay_predictions(stay_scores: DataFrame) -> tuple[DataFrame, DataFrame]:
         argmax_class(F.col("margins")).alias("prediction"),
         F.array_max("margins").alias("top_margin"),
     )
-    latest = first_per_key(usable, ["run_id", "stay_id"], [F.col("scored_at").desc(), F.col("prediction").asc()])
+    latest = first_per_key(usable, ["run_id", "stay_id"],
+                           [F.col("scored_at").desc(), F.col("prediction").asc(), F.col("top_margin").desc()])
     reason = (
         F.when(F.col("margins").isNull(), F.lit("null_margins"))
         .when(F.size("margins") != presets.NUM_STAY_CLASSES, F.lit("wrong_length"))

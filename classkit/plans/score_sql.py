@@ -13,7 +13,7 @@ usable AS (
     AND NOT list_bool_or(list_transform(margins, lambda m: isnan(m)))),
 preds AS (
   SELECT run_id, stay_id, prediction, top_margin FROM (
-    SELECT *, row_number() OVER (PARTITION BY run_id, stay_id ORDER BY scored_at DESC, prediction ASC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY run_id, stay_id ORDER BY scored_at DESC, prediction ASC, top_margin DESC) AS rn
     FROM usable) WHERE rn = 1)
 """
 

@@ -121,3 +121,17 @@ def test_stay_features_width_and_blocks(spark, sf0001):
     vec = features.transform(prepared).select(F.size(vector_to_array(sf.FEATURES)).alias("n")).distinct().collect()
     assert [r["n"] for r in vec] == [features.width]
     assert 526 <= features.width <= 922
+
+
+def test_one_vs_rest_reaches_the_majority_share_on_train(spark, sf0001):
+    prepared = stay_job.prepared_stays(spark, sf0001)
+    frame = stay_job.model_frame(prepared, stay_job.fit_features(prepared))
+    train = frame.where(F.col("split") == "train")
+    model = stay_job.fit_ovr(train)
+    weights = models.ovr_weights(spark, model)
+    assert {r["stay_class"] for r in weights.select("stay_class").distinct().collect()} == {0, 1, 2, 3}
+    scored = model.transform(train).select("label", "prediction").collect()
+    labels = [r["label"] for r in scored]
+    accuracy = sum(r["label"] == r["prediction"] for r in scored) / len(scored)
+    majority = max(labels.count(c) for c in set(labels)) / len(labels)
+    assert accuracy >= majority
