@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LinearSVC, LinearSVCModel, OneVsRest, OneVsRestModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,14 +46,48 @@ def require_classes(df: DataFrame, label: str, classes: Sequence[float], fold: s
             raise ValueError(f"classes {missing} have no training rows")
 
 
-def tune(estimator, reg_param, grid: Sequence[float], evaluator, train: DataFrame, fold_col: str, folds: int,
-         parallelism: int = presets.FIT_PARALLELISM) -> CrossValidatorModel:
-    """Grid search over ``reg_param`` with folds given by ``fold_col``; the best setting
-    (largest mean metric, earliest on ties) is refitted on all of ``train``."""
-    params = ParamGridBuilder().addGrid(reg_param, list(grid)).build()
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=params, evaluator=evaluator,
-                        foldCol=fold_col, numFolds=folds, parallelism=parallelism)
-    return cv.fit(train)
+@dataclass
+class TuningResult:
+    """Mean validation metric per grid value (grid order), the best index and the refitted model."""
+
+    avgMetrics: list[float]
+    best_index: int
+    bestModel: object
+
+
+def tune_by_folds(make_estimator, grid: Sequence[float], evaluator, train: DataFrame, fold_col: str, folds: int,
+                  parallelism: int = 2 * presets.FIT_PARALLELISM) -> TuningResult:
+    """k-fold grid search with every (fold, grid value) fit in flight at once.
+
+    ``make_estimator(value)`` builds the estimator for one grid value.  Each
+    fit trains on the rows outside one fold and is scored by ``evaluator`` on
+    that fold; the metric is averaged over folds, the best value (largest
+    mean, earliest on ties; smallest when the evaluator prefers smaller) is
+    refitted on all of ``train``.  The fits are independent Spark jobs
+    submitted from a thread pool, so short jobs of different fits overlap
+    instead of running fold after fold.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import inheritable_thread_target
+
+    def run(task):
+        k, i = task
+        fit_rows = train.where(F.col(fold_col) != k)
+        held_out = train.where(F.col(fold_col) == k)
+        model = make_estimator(grid[i]).fit(fit_rows)
+        return k, i, evaluator.evaluate(model.transform(held_out))
+
+    tasks = [(k, i) for k in range(folds) for i in range(len(grid))]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(inheritable_thread_target(run), tasks))
+    sums = [0.0] * len(grid)
+    for _, i, metric in results:
+        sums[i] += metric
+    means = [total / folds for total in sums]
+    sign = 1 if evaluator.isLargerBetter() else -1
+    best = max(range(len(grid)), key=lambda i: (sign * means[i], -i))
+    return TuningResult(avgMetrics=means, best_index=best, bestModel=make_estimator(grid[best]).fit(train))
 
 
 def auc_evaluator(label: str = "label") -> BinaryClassificationEvaluator:
