@@ -126,7 +126,7 @@ def confusion_square(long_form: DataFrame, classes: list[int], by: list[str] | N
     if keys:
         frame = long_form.select(*keys).distinct().select(*keys, F.explode(class_array).alias("label"))
     else:
-        frame = long_form.limit(1).select(F.explode(class_array).alias("label"))
+        frame = long_form.sparkSession.range(1).select(F.explode(class_array).alias("label"))
     pivoted = long_form.groupBy(*keys, "label").pivot("prediction", [float(c) for c in classes]).agg(F.sum("n"))
     out = frame.join(pivoted, keys + ["label"], "left")
     for c in classes:
