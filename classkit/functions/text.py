@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The six characters Java's \s matches: space, tab, LF, vertical tab, form feed, CR.
-WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 ID_MARKER = "TRAIN_"
 # Greedy prefix, so the digits after the *last* marker are taken.
 MAIL_ID_PATTERN = r".*TRAIN_([0-9]*)"
@@ -30,22 +28,6 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def reference_tokens(text: Column) -> Column:
-    """Lower-case and split at every single whitespace character, as ``ml.feature.Tokenizer`` does.
-
-    Empty tokens between adjacent separators and a leading empty token are kept;
-    trailing empty tokens are dropped.  ``''`` gives ``['']`` and whitespace-only
-    text gives ``[]``.  Null is read as ``''``.
-    """
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    stripped = F.regexp_replace(lowered, WHITESPACE_CLASS + r"+\z", "")
-    return (
-        F.when(lowered == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, WHITESPACE_CLASS, -1))
-    )
-
-
 def content_digest(content: Column) -> Column:
     """SHA-256 of the text; equal digests stand for byte-equal contents."""
     return F.sha2(content, 256)

@@ -24,7 +24,7 @@ CSV_OPTIONS = {
 
 def read_records(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read the extracts.  With a schema nothing is inferred (no extra pass over the data);
-    without one, types are inferred as the original job did."""
+    without one, types are inferred from the data."""
     reader = spark.read.options(**CSV_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)

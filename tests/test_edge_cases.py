@@ -19,7 +19,7 @@ from classkit.operators import text_features as tf
 
 
 def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, as a signed int."""
+    """Plain MurmurHash3 x86 32-bit, as a signed int."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h = seed
     n = len(data) // 4
@@ -58,7 +58,7 @@ def _tokens(spark, texts):
     return [r["tokens"] for r in tf.tokenize(df).orderBy("path").collect()]
 
 
-def test_reference_tokenisation(spark):
+def test_tokenisation_rule(spark):
     got = _tokens(spark, ["A  b\n\nC\n\n", "", " a", "  ", None, "x\r\ny\tz", "Ünïcode ÅB"])
     assert got == [["a", "", "b", "", "c"], [""], ["", "a"], [], [""], ["x", "", "y", "z"], ["ünïcode", "åb"]]
 

@@ -59,7 +59,7 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf0001, scratch_dir, que
     for p in pieces[2:]:
         os.rename(p, os.path.join(live, os.path.basename(p)))
     final = query(spark, live, out_dir=out, max_files_per_trigger=1)
-    # The whole table in its original form gives the reference result.
+    # The unsplit table gives the expected result.
     assert_same(final, sf0001, reference)
     again = query(spark, live, out_dir=out, max_files_per_trigger=1)
     assert normalised(again.collect()) == normalised(final.collect())
