@@ -44,7 +44,7 @@ def ingest_corpus(mail_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return mails, quarantined
 
 
-def label_mails(files: DataFrame, label_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def label_mails(files: DataFrame, label_lines: DataFrame, on_missing: str = "drop") -> tuple[DataFrame, DataFrame]:
     """Give each distinct file its label.
 
     ``files`` needs ``path`` and may carry more columns (e.g. ``content``); it
@@ -56,6 +56,9 @@ def label_mails(files: DataFrame, label_lines: DataFrame) -> tuple[DataFrame, Da
     * ``dropped``: ``path, mail_id, reason`` with reason ``'empty_id'``,
       ``'conflict'`` or ``'no_label'``.
 
+    With ``on_missing="error"`` a path whose id has no label or conflicting
+    labels fails the call instead (one small check job).
+
     Only usable ids take part in the equi-join; other rows get a per-path
     surrogate key, so paths without an id never pile up in one partition.
     AQE picks broadcast or sort-merge from the label table's measured size.
@@ -87,6 +90,12 @@ def label_mails(files: DataFrame, label_lines: DataFrame) -> tuple[DataFrame, Da
     dropped = resolved.where(F.col("_reason").isNotNull()).select(
         "path", "mail_id", F.col("_reason").alias("reason")
     )
+    if on_missing == "error":
+        bad = dropped.where(F.col("reason").isin("no_label", "conflict")).limit(1).collect()
+        if bad:
+            raise ValueError(f"mail {bad[0]['path']} has id {bad[0]['mail_id']!r} with {bad[0]['reason']}")
+    elif on_missing != "drop":
+        raise ValueError(f"on_missing must be 'drop' or 'error', not {on_missing!r}")
     return labelled, dropped
 
 

@@ -59,7 +59,17 @@ def stay_class(days: Column) -> Column:
 
 
 def filled(df: DataFrame) -> DataFrame:
-    """Null and NaN measurements become -1000, null indicators 100; other values stay."""
+    """Null and NaN measurements become -1000, null indicators 100; other values stay.
+
+    A numeric fill silently skips string columns, so a measurement or
+    indicator read as text is an error here rather than a column left unfilled.
+    """
+    from pyspark.sql.types import NumericType
+
+    types = {f.name: f.dataType for f in df.schema.fields}
+    text = [c for c in presets.MEASUREMENTS + presets.INDICATORS if c in types and not isinstance(types[c], NumericType)]
+    if text:
+        raise TypeError(f"columns to fill are not numeric: {text}")
     out = df.na.fill(presets.MEASUREMENT_FILL, presets.MEASUREMENTS)
     return out.na.fill(presets.INDICATOR_FILL, presets.INDICATORS)
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from classkit import presets
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ";",
@@ -22,15 +25,19 @@ CSV_OPTIONS = {
 }
 
 
-def read_records(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read the extracts.  With a schema nothing is inferred (no extra pass over the data);
-    without one, types are inferred from the data."""
+def read_records(spark: SparkSession, path: str, schema: StructType | str | None = None,
+                 list_columns: tuple[str, ...] = tuple(presets.CODE_LISTS)) -> DataFrame:
+    """Read the extracts.  With a schema nothing is inferred (no extra pass over the data).
+
+    Without one, types are inferred from the data.  A code-list column that is
+    all null or holds single numeric codes would then come back as a number,
+    so ``list_columns`` are cast back to string.
+    """
     reader = spark.read.options(**CSV_OPTIONS)
     if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+        return reader.schema(schema).csv(path)
+    df = reader.option("inferSchema", "true").csv(path)
+    return df.withColumns({c: F.col(c).cast("string") for c in list_columns if c in df.columns})
 
 
 def write_records(df: DataFrame, path: str) -> None:

@@ -218,3 +218,27 @@ def test_fill_keeps_strings_and_outliers(spark):
 @pytest.mark.parametrize("text_in,expected", [("a\u00a0 ", ["a\u00a0"]), ("\ta", ["", "a"]), ("a \u2028", ["a", "\u2028"])])
 def test_tokeniser_only_splits_ascii_whitespace(spark, text_in, expected):
     assert _tokens(spark, [text_in]) == [expected]
+
+
+def test_label_mails_can_fail_on_a_missing_label(spark):
+    files = spark.createDataFrame([("x/TRAIN_9.eml",)], "path string")
+    lines = spark.createDataFrame([("f", 1, "7,1")], "file_name string, line_no int, line string")
+    with pytest.raises(ValueError):
+        mail_ops.label_mails(files, lines, on_missing="error")
+
+
+def test_fill_rejects_text_measurements(spark):
+    df = spark.createDataFrame([("12.5",)], "hemoglobin string")
+    with pytest.raises(TypeError):
+        stay_ops.filled(df)
+
+
+def test_inferred_code_lists_stay_text(spark, scratch_dir):
+    from classkit.sources import records
+
+    # Made-up rows: a list column holding single numeric codes would infer as a number.
+    df = spark.createDataFrame([(1, "12"), (2, None)], "stay_id long, diag_pri string")
+    records.write_records(df, f"{scratch_dir}/csv")
+    back = records.read_records(spark, f"{scratch_dir}/csv")
+    assert dict(back.dtypes)["diag_pri"] == "string"
+    assert sorted((r["stay_id"], r["diag_pri"]) for r in back.collect()) == [(1, "12"), (2, None)]
