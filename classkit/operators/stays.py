@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from classkit import presets
 from classkit.functions import bins, codes, hashing
-from classkit.operators.common import latest_per_key
+from classkit.operators.common import first_per_key, latest_per_key
 
 DOUBLE_MEASUREMENTS = {"hemoglobin", "creatinine", "albumin"}
 
@@ -17,8 +17,12 @@ def latest_stays(stays: DataFrame, with_versions: bool = False) -> DataFrame:
 
     Rows equal in (stay_id, extracted_at) are copies, so ties cannot disagree.
     One shuffle on stay_id; the hot ``patient_id`` placeholder plays no part.
+    Without the version count, the first row by descending extract time is
+    kept, which lets Spark drop older versions map-side before the shuffle.
     """
-    return latest_per_key(stays, "stay_id", "extracted_at", "versions" if with_versions else None)
+    if with_versions:
+        return latest_per_key(stays, "stay_id", "extracted_at", "versions")
+    return first_per_key(stays, ["stay_id"], [F.col("extracted_at").desc()])
 
 
 def upsert_stay_records(stays: DataFrame) -> DataFrame:
