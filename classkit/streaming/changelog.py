@@ -26,13 +26,13 @@ def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
 
 def current(spark: SparkSession, table: str, key: list[str], schema: str | None = None) -> DataFrame:
     """Latest row per key across all written batches."""
-    reader = spark.read
     try:
-        df = reader.parquet(table)
+        df = spark.read.parquet(table)
     except Exception:
+        # No micro-batch has written yet: the table is empty.
         if schema is None:
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).drop("batch")
     latest = first_per_key(df, key, [F.col("batch").desc()])
     return latest.drop("batch")
 

@@ -26,6 +26,7 @@ def quarantine(lines: DataFrame, out_dir: str, checkpoint: str):
 
 
 def label_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = changelog.current(spark, f"{out_dir}/labels", ["mail_id"])
+    table = changelog.current(spark, f"{out_dir}/labels", ["mail_id"],
+                              "mail_id string, lo int, hi int, lines bigint, batch long")
     conflict = F.col("lo") != F.col("hi")
     return table.select("mail_id", F.when(~conflict, F.col("lo")).alias("label"), conflict.alias("conflict"))

@@ -32,5 +32,6 @@ def hourly(spark: SparkSession, out_dir: str, checkpoint: str):
 
 
 def hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = changelog.current(spark, f"{out_dir}/hourly", ["run_id", "window_start"])
+    table = changelog.current(spark, f"{out_dir}/hourly", ["run_id", "window_start"],
+                              "run_id string, window_start timestamp_ntz, n bigint, spam bigint, batch long")
     return table.select("run_id", "window_start", "n", "spam", F.round(F.col("spam") / F.col("n"), 6).alias("spam_share"))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from classkit.streaming import changelog
 
 
+CURRENT_SCHEMA = ("stay_id bigint, latest struct<extracted_at:timestamp_ntz,stay_days:int,albumin:double>, "
+                  "seen array<timestamp_ntz>, batch long")
+
+
 def upsert(stays: DataFrame, out_dir: str, checkpoint: str):
     """Per stay: the version with the latest ``extracted_at`` and the set of extract times seen.
 
@@ -24,7 +28,7 @@ def upsert(stays: DataFrame, out_dir: str, checkpoint: str):
 
 
 def current_stays(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = changelog.current(spark, f"{out_dir}/current", ["stay_id"])
+    table = changelog.current(spark, f"{out_dir}/current", ["stay_id"], CURRENT_SCHEMA)
     return table.select(
         "stay_id", F.col("latest.extracted_at").alias("extracted_at"), F.size("seen").cast("long").alias("versions"),
         F.col("latest.stay_days").alias("stay_days"), F.col("latest.albumin").alias("albumin"),

@@ -87,3 +87,16 @@ def test_streamed_scores_equal_batch_scores_across_a_restart(spark, sf0001, scra
     got, want = normalised(streamed.collect()), normalised(batch.collect())
     assert len({r[0] for r in got}) == len(got)
     assert got == want
+
+
+def test_empty_streams_give_empty_tables(spark, scratch_dir):
+    import pyarrow as pa
+
+    live = os.path.join(scratch_dir, "live")
+    os.makedirs(live)
+    for name, ref in [("stays", "sf0.001"), ("mail_label_lines", "sf0.001"), ("mail_scores", "sf0.001")]:
+        src = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], ref, f"{name}.parquet"))
+        pq.write_table(pa.Table.from_batches([], schema=src.schema), os.path.join(live, f"{name}.parquet"))
+    assert q.stream_ingest_stays(spark, live, out_dir=os.path.join(scratch_dir, "a")).count() == 0
+    assert q.stream_upsert_labels(spark, live, out_dir=os.path.join(scratch_dir, "b")).count() == 0
+    assert q.stream_spam_rate_hourly(spark, live, out_dir=os.path.join(scratch_dir, "c")).count() == 0
