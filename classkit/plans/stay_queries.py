@@ -190,6 +190,8 @@ def approx_code_frequencies(spark: SparkSession, folder: str, cutoff: float = 0.
     counts = codes.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
     from pyspark.sql import Window
 
+    # The total runs over the per-code counts (one row per code of a bounded
+    # code pool), never over the raw codes.
     share = F.col("n") / F.sum("n").over(Window.partitionBy())
     return counts.select("code", share.alias("est_share")).where(F.col("est_share") >= cutoff)
 
