@@ -74,3 +74,26 @@ SELECT m.run_id, count(*) AS n,
        round(any_value(a.auc), 6) AS auc
 FROM mo m JOIN auc a USING (run_id) GROUP BY m.run_id
 """
+
+CONFUSION_MATRIX_SQUARE_SQL = with_ctes(LATEST_CTE, STAY_PREDICTIONS_CTE, OUTCOMES_CTE) + """,
+cells AS (SELECT run_id, label, prediction, count(*) AS n FROM pairs GROUP BY run_id, label, prediction),
+frame AS (SELECT r.run_id, CAST(c.k AS DOUBLE) AS label
+          FROM (SELECT DISTINCT run_id FROM cells) r, (SELECT unnest([0, 1, 2, 3]) AS k) c)
+SELECT f.run_id, f.label,
+       CAST(coalesce(sum(n) FILTER (WHERE prediction = 0), 0) AS BIGINT) AS pred_0,
+       CAST(coalesce(sum(n) FILTER (WHERE prediction = 1), 0) AS BIGINT) AS pred_1,
+       CAST(coalesce(sum(n) FILTER (WHERE prediction = 2), 0) AS BIGINT) AS pred_2,
+       CAST(coalesce(sum(n) FILTER (WHERE prediction = 3), 0) AS BIGINT) AS pred_3
+FROM frame f LEFT JOIN cells c ON c.run_id = f.run_id AND c.label = f.label
+GROUP BY f.run_id, f.label
+"""
+
+UNUSABLE_STAY_SCORES_SQL = """
+SELECT run_id, stay_id, margins, scored_at,
+       CASE WHEN margins IS NULL THEN 'null_margins'
+            WHEN len(margins) <> 4 THEN 'wrong_length'
+            ELSE 'null_or_nan_margin' END AS reason
+FROM stay_scores
+WHERE margins IS NULL OR len(margins) <> 4 OR list_count(margins) <> 4
+   OR list_bool_or(list_transform(margins, lambda m: isnan(m)))
+"""

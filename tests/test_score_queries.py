@@ -15,6 +15,8 @@ CASES = [
     (q.precision_recall_by_class, sql.PRECISION_RECALL_SQL),
     (q.evaluate_stay_runs, sql.EVALUATE_STAY_RUNS_SQL),
     (q.evaluate_mail_runs, sql.EVALUATE_MAIL_RUNS_SQL),
+    (q.confusion_matrix_square, sql.CONFUSION_MATRIX_SQUARE_SQL),
+    (q.unusable_stay_scores, sql.UNUSABLE_STAY_SCORES_SQL),
 ]
 
 
