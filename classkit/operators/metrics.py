@@ -81,15 +81,29 @@ def area_under_roc(df: DataFrame, score: str, label: str, by: list[str] | None =
     return out.select(*keys, "positives", "negatives", auc.alias("auc"))
 
 
+def _bucket_of(value, edges, stride: int):
+    """Number of sorted ``edges`` that are <= ``value``, by a two-level search.
+
+    The first pass counts every ``stride``-th edge (coarse), the second scans
+    at most ``stride`` edges of the one block that can hold the answer, so a
+    row costs about ``2 * sqrt(len(edges))`` comparisons instead of ``len(edges)``.
+    """
+    coarse = F.filter(edges, lambda e, i: (i % stride == 0) & (e <= value))
+    block = F.greatest(F.size(coarse) - 1, F.lit(0))
+    window = F.slice(edges, block * stride + 1, stride)
+    return block * stride + F.size(F.filter(window, lambda e: e <= value))
+
+
 def binned_area_under_roc(df: DataFrame, score: str, label: str, by: list[str] | None = None,
                           bins: int = 1000, relative_error: float = 0.0005) -> DataFrame:
     """ROC AUC from a curve of at most ``bins`` score thresholds per group.
 
-    Thresholds are approximate quantiles of the scores (``percentile_approx``,
-    a mergeable sketch), rows are counted per threshold bucket with one
-    aggregate, and the trapezoid rule is applied over the bucketed curve (ties
-    inside a bucket count one half).  Memory per group is O(bins), independent
-    of the rows.
+    Rows are first counted per (group, distinct score) with a partial
+    aggregate.  Thresholds are approximate quantiles of the scores
+    (``percentile_approx``, a mergeable sketch, one small row per group), each
+    distinct score is placed in its threshold bucket by a two-level search,
+    and the trapezoid rule runs over the bucketed curve (ties inside a bucket
+    count one half).  Memory per group is O(bins), independent of the rows.
     """
     keys = by or []
     frame = df if keys else df.withColumn("_all", F.lit(1))
@@ -99,13 +113,14 @@ def binned_area_under_roc(df: DataFrame, score: str, label: str, by: list[str] |
     edges = frame.groupBy(*group).agg(
         F.array_sort(F.array_distinct(F.percentile_approx(F.col(score), probs, accuracy_param))).alias("_edges")
     )
-    # One row of at most ``bins`` thresholds per group: a bounded table joined on the group key.
-    joined = frame.join(edges, group, "inner")
-    bucket = F.size(F.filter(F.col("_edges"), lambda e: e <= F.col(score)))
-    counted = joined.withColumn("_b", bucket).groupBy(*group, "_b").agg(
+    per_score = frame.groupBy(*group, F.col(score).alias("_s")).agg(
         F.sum((F.col(label) == 1).cast("long")).alias("_pos"),
         F.sum((F.col(label) != 1).cast("long")).alias("_neg"),
     )
+    stride = max(1, int(bins ** 0.5))
+    # One row of at most ``bins`` thresholds per group: a bounded table joined on the group key.
+    bucketed = per_score.join(edges, group, "inner").withColumn("_b", _bucket_of(F.col("_s"), F.col("_edges"), stride))
+    counted = bucketed.groupBy(*group, "_b").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     out = _auc_from_counts(counted, group, "_b")
     return out.select(*keys, (F.col("positives") + F.col("negatives")).alias("n"), "auc")
 
