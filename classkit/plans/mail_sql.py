@@ -66,8 +66,8 @@ WHERE NOT (len(string_split(line, ',')) >= 2
 """
 
 CONFLICTING_LABELS_SQL = with_ctes(VALID_LABELS_CTE) + """
-SELECT mail_id, sum(CAST(label = 0 AS BIGINT)) AS zeros, sum(CAST(label = 1 AS BIGINT)) AS ones,
-       count(DISTINCT file_name) AS files
+SELECT mail_id, CAST(sum(CAST(label = 0 AS BIGINT)) AS BIGINT) AS zeros,
+       CAST(sum(CAST(label = 1 AS BIGINT)) AS BIGINT) AS ones, count(DISTINCT file_name) AS files
 FROM valid GROUP BY mail_id HAVING zeros > 0 AND ones > 0
 """
 

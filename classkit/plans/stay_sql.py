@@ -94,7 +94,7 @@ _OFFSETS = "offsets AS (SELECT " + ", ".join(
 ASSEMBLE_FEATURES_SQL = _with(LATEST_CTE, INDICATOR_WIDTHS_CTE, ONE_HOT_CTE, _OFFSETS) + \
     "SELECT h.stay_id, CAST(h.slot + CASE h.feature " + " ".join(
         f"WHEN '{n}' THEN o.off_{n}" for n in presets.ONE_HOT_ORDER) + \
-    " END AS INTEGER) AS idx, 1.0 AS value FROM hot h, offsets o WHERE h.slot < h.width"
+    " END AS INTEGER) AS idx, CAST(1.0 AS DOUBLE) AS value FROM hot h, offsets o WHERE h.slot < h.width"
 
 FEATURE_WIDTH_SQL = _with(LATEST_CTE, INDICATOR_WIDTHS_CTE) + "SELECT CAST(" + " + ".join(
     _WIDTH_EXPR[n].replace("w.", "") for n in presets.ONE_HOT_ORDER) + " AS INTEGER) AS onehot_width, CAST(" + \

@@ -21,6 +21,11 @@ def duck_connection(folder: str):
     return con
 
 
+# DuckDB result types and the Spark types they stand for.
+SPARK_TYPE = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",
+              "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>", "DOUBLE[]": "array<double>"}
+
+
 def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duck_connection(folder)
     cur = con.execute(sql)
@@ -28,6 +33,10 @@ def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+def duck_types(folder: str, sql: str) -> list[str]:
+    return [SPARK_TYPE.get(str(t), str(t)) for t in duck_connection(folder).sql(sql).types]
+
+
 def _norm(v):
     if v is None:
         return None
@@ -62,6 +71,7 @@ def assert_same(spark_df, folder: str, sql: str) -> None:
     want_cols, want_rows = duck(folder, sql)
     want = normalised(want_rows)
     assert list(got_cols) == list(want_cols), (got_cols, want_cols)
+    assert [t for _, t in spark_df.dtypes] == duck_types(folder, sql), (spark_df.dtypes, duck_types(folder, sql))
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
         assert a == b, (a, b)
