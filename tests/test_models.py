@@ -135,3 +135,25 @@ def test_one_vs_rest_reaches_the_majority_share_on_train(spark, sf0001):
     accuracy = sum(r["label"] == r["prediction"] for r in scored) / len(scored)
     majority = max(labels.count(c) for c in set(labels)) / len(labels)
     assert accuracy >= majority
+
+
+def test_codes_sharing_lists_lie_closer_than_random_pairs(spark, sf001):
+    from itertools import combinations
+
+    frame = sf.prepare(stay_ops.latest_stays(read_table(spark, sf001, "stays")))
+    col = sf.CODES_OUT["diag_sec"]
+    model = embed.fit_code_vectors(frame, col, "emb")
+    vecs = {r["code"]: np.array(r["vector"]) for r in embed.vectors_table(model, "diag_sec").collect()}
+    unit = {c: v / (np.linalg.norm(v) or 1.0) for c, v in vecs.items()}
+    pair_counts = {}
+    for r in frame.select(col).limit(2000).collect():
+        codes = sorted({c for c in r[col] if c in unit})
+        for a, b in combinations(codes, 2):
+            pair_counts[(a, b)] = pair_counts.get((a, b), 0) + 1
+    frequent = sorted(pair_counts, key=lambda p: -pair_counts[p])[:200]
+    shared = np.mean([unit[a] @ unit[b] for a, b in frequent])
+    rng = np.random.default_rng(5)
+    names = sorted(unit)
+    random_pairs = [tuple(rng.choice(len(names), 2, replace=False)) for _ in range(2000)]
+    baseline = np.mean([unit[names[i]] @ unit[names[j]] for i, j in random_pairs])
+    assert shared > baseline
