@@ -64,3 +64,42 @@ def cache_sized(df: DataFrame, key: str, rows_per_partition: int) -> tuple[DataF
     narrowed.count()
     cached.unpersist()
     return narrowed, rows
+
+
+def concurrent_map(fn, items: list, workers: int) -> list:
+    """``[fn(x) for x in items]`` with up to ``workers`` Spark jobs submitted at once.
+
+    Each worker is a ``pyspark.InheritableThread``: it starts with its own copy
+    of the caller's local properties, so concurrent jobs never share (and
+    overwrite) one another's SQL execution ids or job descriptions.  Results
+    keep the order of ``items``; the first error is raised after all workers stop.
+    """
+    import queue
+
+    from pyspark import InheritableThread
+
+    pending: queue.Queue = queue.Queue()
+    for i, item in enumerate(items):
+        pending.put((i, item))
+    results: list = [None] * len(items)
+    errors: list = []
+
+    def work() -> None:
+        while not errors:
+            try:
+                i, item = pending.get_nowait()
+            except queue.Empty:
+                return
+            try:
+                results[i] = fn(item)
+            except BaseException as exc:  # stop the other workers and re-raise below
+                errors.append(exc)
+
+    threads = [InheritableThread(target=work) for _ in range(max(1, min(workers, len(items))))]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    if errors:
+        raise errors[0]
+    return results

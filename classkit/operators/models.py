@@ -21,7 +21,7 @@ def linear_svc(max_iter: int, reg_param: float = 0.0, label: str = "label", feat
 
 
 def one_vs_rest(svc: LinearSVC, label: str = "label", features: str = "features",
-                parallelism: int = presets.FIT_PARALLELISM) -> OneVsRest:
+                parallelism: int = presets.OVR_PARALLELISM) -> OneVsRest:
     return OneVsRest(classifier=svc, labelCol=label, featuresCol=features, parallelism=parallelism)
 
 
@@ -56,7 +56,7 @@ class TuningResult:
 
 
 def tune_by_folds(make_estimator, grid: Sequence[float], evaluator, train: DataFrame, fold_col: str, folds: int,
-                  parallelism: int = 2 * presets.FIT_PARALLELISM) -> TuningResult:
+                  parallelism: int = presets.TUNING_PARALLELISM) -> TuningResult:
     """k-fold grid search with every (fold, grid value) fit in flight at once.
 
     ``make_estimator(value)`` builds the estimator for one grid value.  Each
@@ -64,12 +64,10 @@ def tune_by_folds(make_estimator, grid: Sequence[float], evaluator, train: DataF
     that fold; the metric is averaged over folds, the best value (largest
     mean, earliest on ties; smallest when the evaluator prefers smaller) is
     refitted on all of ``train``.  The fits are independent Spark jobs
-    submitted from a thread pool, so short jobs of different fits overlap
-    instead of running fold after fold.
+    submitted from concurrent threads (``concurrent_map``), so short jobs of
+    different fits overlap instead of running fold after fold.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark import inheritable_thread_target
+    from classkit.operators.common import concurrent_map
 
     def run(task):
         k, i = task
@@ -79,8 +77,7 @@ def tune_by_folds(make_estimator, grid: Sequence[float], evaluator, train: DataF
         return k, i, evaluator.evaluate(model.transform(held_out))
 
     tasks = [(k, i) for k in range(folds) for i in range(len(grid))]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(inheritable_thread_target(run), tasks))
+    results = concurrent_map(run, tasks, parallelism)
     sums = [0.0] * len(grid)
     for _, i, metric in results:
         sums[i] += metric

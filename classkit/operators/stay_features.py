@@ -98,15 +98,12 @@ def fit_code_models(prepared: DataFrame, seed: int = presets.EMBED_SEED,
                     num_partitions: int = presets.EMBED_PARTITIONS) -> dict[str, object]:
     """One skip-gram model per code list.  The five fits are independent Spark jobs,
     submitted from concurrent threads so their training tasks run side by side."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark import inheritable_thread_target
+    from classkit.operators.common import concurrent_map
 
     def fit(c: str):
         return embed.fit_code_vectors(prepared, CODES_OUT[c], EMBED_OUT[c], seed=seed, num_partitions=num_partitions)
 
-    with ThreadPoolExecutor(max_workers=len(presets.CODE_LISTS)) as pool:
-        fitted = list(pool.map(inheritable_thread_target(fit), presets.CODE_LISTS))
+    fitted = concurrent_map(fit, presets.CODE_LISTS, len(presets.CODE_LISTS))
     return dict(zip(presets.CODE_LISTS, fitted))
 
 

@@ -56,5 +56,8 @@ STAY_MAX_ITER = 5
 STAY_SINGLE_REG = 0.1
 NUM_STAY_CLASSES = 4
 
-# Concurrent model fits inside tuning and one-vs-rest.
-FIT_PARALLELISM = 4
+# Concurrent model fits: (fold, grid value) fits during tuning, and the binary fits inside
+# one one-vs-rest fit.  The second stays 1: concurrency comes from the tuning threads,
+# each of which starts with its own copy of the job's local properties.
+TUNING_PARALLELISM = 8
+OVR_PARALLELISM = 1
