@@ -255,3 +255,26 @@ def test_two_level_bucket_search_matches_a_full_count(spark):
     df = spark.createDataFrame([(v, edges) for v in values], "v double, edges array<double>")
     got = [r[0] for r in df.select(_bucket_of(F.col("v"), F.col("edges"), 17)).collect()]
     assert got == [sum(1 for e in edges if e <= v) for v in values]
+
+
+def test_concurrent_map_keeps_order_isolates_properties_and_raises(spark):
+    from classkit.operators.common import concurrent_map
+
+    sc = spark.sparkContext
+
+    def job(i):
+        sc.setLocalProperty("classkit.test.item", str(i))
+        n = spark.range(i + 1).count()
+        # Another worker's job cannot have replaced this thread's property meanwhile.
+        return n, sc.getLocalProperty("classkit.test.item")
+
+    got = concurrent_map(job, list(range(12)), 4)
+    assert got == [(i + 1, str(i)) for i in range(12)]
+
+    def failing(i):
+        if i == 3:
+            raise RuntimeError("boom")
+        return i
+
+    with pytest.raises(RuntimeError):
+        concurrent_map(failing, list(range(6)), 3)
