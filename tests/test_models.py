@@ -157,3 +157,14 @@ def test_codes_sharing_lists_lie_closer_than_random_pairs(spark, sf001):
     random_pairs = [tuple(rng.choice(len(names), 2, replace=False)) for _ in range(2000)]
     baseline = np.mean([unit[names[i]] @ unit[names[j]] for i, j in random_pairs])
     assert shared > baseline
+
+
+def test_fit_on_train_widens_each_indicator_block_by_one(spark, sf0001):
+    prepared = stay_job.prepared_stays(spark, sf0001)
+    train = prepared.where(F.col("split") == "train")
+    widths = stay_job.fit_features(prepared, fit_on="train").widths
+    largest = train.agg(*[F.max(i).alias(i) for i in presets.INDICATORS]).collect()[0]
+    for i in presets.INDICATORS:
+        assert widths[i] == largest[i] + 1
+    for m, edges in presets.MEASUREMENT_EDGES.items():
+        assert widths[m] == len(edges)
