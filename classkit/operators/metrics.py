@@ -49,13 +49,14 @@ def _negatives_below(per_score: DataFrame, keys: list[str], order: str) -> DataF
     )
 
 
-def _auc_from_counts(per_score: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """AUC from per-(group, score) counts."""
+def _auc_from_counts(per_score: DataFrame, keys: list[str], order: str, extra=()) -> DataFrame:
+    """AUC from per-(group, score) counts; ``extra`` adds aggregates over the same rows."""
     below = _negatives_below(per_score, keys, order)
     summed = below.groupBy(*keys).agg(
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("negatives"),
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_wins"),
+        *extra,
     )
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_wins") / (F.col("positives") * F.col("negatives")))
@@ -81,6 +82,25 @@ def area_under_roc(df: DataFrame, score: str, label: str, by: list[str] | None =
     return out.select(*keys, "positives", "negatives", auc.alias("auc"))
 
 
+def accuracy_and_auc(df: DataFrame, score: str, label: str, threshold: float = 0.0,
+                     by: list[str] | None = None, digits: int = 6) -> DataFrame:
+    """Per group: ``n``, accuracy of predicting 1 when ``score > threshold``, and exact ROC AUC.
+
+    Both come from one table of counts per (group, distinct score): a score
+    above the threshold gets its positives right, any other its negatives.
+    """
+    keys = by or []
+    per_score = df.groupBy(*keys, F.col(score).alias("_s")).agg(
+        F.sum((F.col(label) == 1).cast("long")).alias("_pos"),
+        F.sum((F.col(label) != 1).cast("long")).alias("_neg"),
+    )
+    correct = F.sum(F.when(F.col("_s") > F.lit(threshold), F.col("_pos")).otherwise(F.col("_neg"))).alias("_correct")
+    out = _auc_from_counts(per_score, keys, "_s", extra=[correct])
+    n = F.col("positives") + F.col("negatives")
+    return out.select(*keys, n.alias("n"), F.round(F.col("_correct") / n, digits).alias("accuracy"),
+                      F.round("auc", digits).alias("auc"))
+
+
 def _bucket_of(value, edges, stride: int):
     """Number of sorted ``edges`` that are <= ``value``, by a two-level search.
 

@@ -57,12 +57,9 @@ def evaluate_stay_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_mail_runs(spark: SparkSession, folder: str) -> DataFrame:
-    outcomes = _mail_outcomes(spark, folder).withColumn(
-        "prediction", (F.col("margin") > 0).cast("int")
-    )
-    acc = metrics.accuracy(outcomes, by=["run_id"]).select("run_id", "n", "accuracy")
-    auc = metrics.area_under_roc(outcomes, "margin", "label", by=["run_id"]).select("run_id", "auc")
-    return acc.join(auc, "run_id", "left")
+    """Per stored mail run: scored labelled mails, accuracy of ``margin > 0`` and exact ROC AUC,
+    all from one pass over the scored mails."""
+    return metrics.accuracy_and_auc(_mail_outcomes(spark, folder), "margin", "label", 0.0, by=["run_id"])
 
 
 def approx_auc_binned(spark: SparkSession, folder: str, bins: int = 1000) -> DataFrame:
