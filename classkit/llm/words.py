@@ -8,6 +8,7 @@ give the hash of any word window.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +42,59 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
+    """A hash of the bytes of each span; spans are in order and do not overlap."""
+    out, i = np.empty(len(starts), np.uint64), 0
+    while i < len(out):
+        base = starts[i]
+        j = max(i + 1, int(np.searchsorted(ends, base + _BLOCK, side="right")))
+        piece = data[base:ends[j - 1]]
+        up, down = _powers(len(piece) + 1)
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(codes[piece] * up[:-1], out=sums[1:])
+        s = starts[i:j] - base
+        out[i:j] = (sums[ends[i:j] - base] - sums[s]) * down[s]
+        i = j
+    return mix(out)
+
+
+def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts with a line feed after each, and the position after each line feed."""
+    raw = [b"" if x is None else x for x in texts.cast(pa.large_binary()).to_pylist()]
+    return np.frombuffer(b"\n".join([*raw, b""]), np.uint8), np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)) + 1)
+
+
+def spread(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``flat[starts[i]:starts[i] + lengths[i]]`` of every i, one after another."""
+    before = np.cumsum(lengths) - lengths
+    return flat[np.arange(lengths.sum()) + np.repeat(starts - before, lengths)]
+
+
+class TokenMemo:
+    """Token ids of text spans, each distinct span being encoded once while it is remembered.
+
+    ``encode`` takes distinct spans as bytes and returns each one's ids as the bytes of an int32 array.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 500_000):
+        self._encode, self._limit, self._known = encode, limit, {}
+
+    def ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all spans one after another, and how many each span has."""
+        keys, first, place = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        keys = keys.tolist()
+        if len(self._known) > self._limit:
+            self._known = {}
+        new = [i for i, k in enumerate(keys) if k not in self._known]
+        at, raw = first[new], data.tobytes()
+        spans = [raw[s:e] for s, e in zip(starts[at].tolist(), ends[at].tolist())]
+        self._known.update(zip([keys[i] for i in new], self._encode(spans)))
+        found = [self._known[k] for k in keys]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        flat = np.frombuffer(b"".join(found), np.int32)
+        return spread(flat, (np.cumsum(lengths) - lengths)[place], lengths[place]), lengths[place]
+
+
 class Words:
     """The words of a column of texts, null texts having none.
 
@@ -49,14 +103,12 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, fold_case: bool = False):
-        raw = [b"" if x is None else x for x in texts.cast(pa.large_binary()).to_pylist()]
-        self.data = np.frombuffer(b"\n".join([*raw, b""]), np.uint8)
-        self.text_ends = np.cumsum(np.fromiter(map(len, raw), np.int64, len(raw)) + 1)
+        self.data, text_ends = joined(texts)
         inside = np.zeros(len(self.data) + 1, bool)
         np.logical_not(_IS_SPACE[self.data], out=inside[1:])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[::2], edges[1::2]
-        self.first = np.r_[0, np.searchsorted(self.starts, self.text_ends)]
+        self.first = np.r_[0, np.searchsorted(self.starts, text_ends)]
         self._codes = _FOLDED if fold_case else _CODES
 
     @property
@@ -65,18 +117,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """One hash per word."""
-        out, i = np.empty(len(self.starts), np.uint64), 0
-        while i < len(out):
-            base = self.starts[i]
-            j = max(i + 1, int(np.searchsorted(self.ends, base + _BLOCK, side="right")))
-            piece = self.data[base:self.ends[j - 1]]
-            up, down = _powers(len(piece))
-            sums = np.zeros(len(piece) + 1, np.uint64)
-            np.cumsum(self._codes[piece] * up, out=sums[1:])
-            s = self.starts[i:j] - base
-            out[i:j] = (sums[self.ends[i:j] - base] - sums[s]) * down[s]
-            i = j
-        return mix(out)
+        return span_hashes(self.data, self.starts, self.ends, self._codes)
 
 
 class Windows:
