@@ -47,23 +47,18 @@ def sparse_entries(vector: Column, index_name: str = "idx", value_name: str = "v
 def cache_sized(df: DataFrame, key: str, rows_per_partition: int) -> tuple[DataFrame, int]:
     """Cache ``df`` hash-partitioned on ``key`` with about ``rows_per_partition`` rows per partition.
 
-    Iterative fits run one job per optimiser step over the cached partitions,
-    so their number should follow the data: one for a small table, many at
-    scale.  The frame is cached once, counted, and narrowed with ``coalesce``
-    (no second shuffle) when fewer partitions suffice.  Returns the frame and
-    its row count.
+    Iterative fits run one job per optimiser step over the cached partitions, so their number follows
+    the data: one for a small table, more than the session's shuffle partitions for a large one.
+    Returns the frame and its row count.
     """
     from pyspark import StorageLevel
 
-    cached = df.repartition(key).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    if wanted >= cached.rdd.getNumPartitions():
-        return cached, rows
-    narrowed = cached.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-    narrowed.count()
-    cached.unpersist()
-    return narrowed, rows
+    counted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = counted.count()
+    sized = counted.repartition(max(1, -(-rows // rows_per_partition)), key).persist(StorageLevel.MEMORY_AND_DISK)
+    sized.count()
+    counted.unpersist()
+    return sized, rows
 
 
 def concurrent_map(fn, items: list, workers: int) -> list:

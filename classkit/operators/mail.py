@@ -118,8 +118,9 @@ def duplicate_contents(mail_files: DataFrame) -> DataFrame:
     Grouped by a SHA-256 digest of the text, so the shuffle carries 64-character
     keys instead of whole mails; min/count are partial aggregates.
     """
-    files = distinct_files(mail_files, ["path", "content"]).where(F.col("content").isNotNull())
-    groups = files.groupBy(text.content_digest(F.col("content")).alias("_digest")).agg(
+    digest = text.content_digest(F.col("content")).alias("_digest")
+    files = mail_files.where(F.col("content").isNotNull()).select("path", digest).distinct()
+    groups = files.groupBy("_digest").agg(
         F.min("path").alias("first_path"), F.count(F.lit(1)).alias("copies")
     )
     return groups.where(F.col("copies") >= 2).select("first_path", "copies")

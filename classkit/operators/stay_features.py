@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +70,8 @@ def fit_stay_features(prepared: DataFrame, keep_unseen: bool = False, seed: int
                       num_partitions: int = presets.EMBED_PARTITIONS) -> StayFeatures:
     """Fit encoders and code embeddings on ``prepared`` rows.
 
-    ``keep_unseen`` lets indicator values never seen in the fitting rows pass
-    (``handleInvalid='keep'``), which widens each indicator block by one slot.
+    An indicator above all fitted ones sets no slot, like the largest fitted one; with
+    ``keep_unseen`` it sets one extra slot at the end of its block.
     """
     binner = bucketizer()
     binned = binner.transform(prepared)
@@ -82,6 +82,10 @@ def fit_stay_features(prepared: DataFrame, keep_unseen: bool = False, seed: int
         inputCols=presets.INDICATORS, outputCols=[ONE_HOT_OUT[i] for i in presets.INDICATORS], dropLast=True,
         handleInvalid="keep" if keep_unseen else "error",
     ).fit(binned)
+    sizes = dict(zip(presets.INDICATORS, indicator_encoder.categorySizes))
+    known = SQLTransformer(statement="SELECT *, " + ", ".join(
+        f"{_known_indicator(i, s, keep_unseen)} AS {i}_known" for i, s in sizes.items()) + " FROM __THIS__")
+    indicator_encoder.setInputCols([f"{i}_known" for i in presets.INDICATORS])
     widths = {m: s - 1 for m, s in zip(presets.MEASUREMENTS, bin_encoder.categorySizes)}
     extra = 1 if keep_unseen else 0
     widths.update({i: s - 1 + extra for i, s in zip(presets.INDICATORS, indicator_encoder.categorySizes)})
@@ -90,10 +94,20 @@ def fit_stay_features(prepared: DataFrame, keep_unseen: bool = False, seed: int
         inputCols=[ONE_HOT_OUT[n] for n in presets.ONE_HOT_ORDER] + [EMBED_OUT[c] for c in presets.CODE_LISTS],
         outputCol=FEATURES,
     )
-    model = PipelineModel(stages=[binner, bin_encoder, indicator_encoder, *w2v.values(), assembler])
+    model = PipelineModel(stages=[binner, bin_encoder, known, indicator_encoder, *w2v.values(), assembler])
     return StayFeatures(model=model, widths=widths, word2vec=w2v)
 
 
+def _known_indicator(name: str, size: int, keep_unseen: bool) -> str:
+    """SQL for the category that the encoder gets, of ``size`` fitted ones.
+
+    Without ``keep_unseen`` the encoder drops category ``size - 1``, and with it category ``size``.
+    """
+    if keep_unseen:
+        return f"CASE WHEN {name} = {size - 1} THEN {size} WHEN {name} >= {size} THEN {size - 1} ELSE {name} END"
+    return f"least({name}, {size - 1})"
+
+
 def fit_code_models(prepared: DataFrame, seed: int = presets.EMBED_SEED,
                     num_partitions: int = presets.EMBED_PARTITIONS) -> dict[str, object]:
     """One skip-gram model per code list.  The five fits are independent Spark jobs,

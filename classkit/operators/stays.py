@@ -25,11 +25,25 @@ def latest_stays(stays: DataFrame, with_versions: bool = False) -> DataFrame:
     return first_per_key(stays, ["stay_id"], [F.col("extracted_at").desc()])
 
 
-def upsert_stay_records(stays: DataFrame) -> DataFrame:
-    """The current stay table: latest version per stay with ``versions`` (distinct extracts)."""
-    latest = latest_stays(stays, with_versions=True)
-    rest = [c for c in stays.columns if c not in ("stay_id", "extracted_at")]
-    return latest.select("stay_id", "extracted_at", "versions", *rest)
+def current_stays(merged: DataFrame) -> DataFrame:
+    """The stay table for readers: ``versions`` counts the extract times."""
+    rest = [c for c in merged.columns if c not in ("stay_id", "extracted_at", "seen")]
+    return merged.select("stay_id", "extracted_at", F.size("seen").cast("long").alias("versions"), *rest)
+
+
+def merge_stays(current: DataFrame | None, extracts: DataFrame) -> DataFrame:
+    """The current stay table after more extracts: latest version per stay, and ``seen``, its extract times.
+
+    Neither the order of merges nor a repeated merge changes the result.  ``current`` is an earlier
+    result, or None.
+    """
+    rest = [c for c in extracts.columns if c != "stay_id"]
+    rows = extracts.select("stay_id", F.struct(*rest).alias("version"), F.array("extracted_at").alias("seen"))
+    if current is not None:
+        rows = rows.unionByName(current.select("stay_id", F.struct(*rest).alias("version"), "seen"))
+    merged = rows.groupBy("stay_id").agg(F.max_by("version", "version.extracted_at").alias("version"),
+                                         F.array_distinct(F.flatten(F.collect_set("seen"))).alias("seen"))
+    return merged.select("stay_id", "version.*", "seen")
 
 
 def with_code_arrays(df: DataFrame, lists: list[str] = presets.CODE_LISTS) -> DataFrame:

@@ -27,6 +27,18 @@ def labelled_mails(spark: SparkSession, folder: str, columns: tuple[str, ...] =
     return mail_ops.label_mails(files, _lines(spark, folder))
 
 
+def counted_mails(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, features`` per distinct mail file.  Texts are counted where they are read, so only the
+    sparse counts are shuffled; rows equal in path are copies."""
+    counted = tf.hash_counts(tf.tokenize(_files(spark, folder).select("path", "content")))
+    return counted.select("path", tf.FEATURES_COL).dropDuplicates(["path"])
+
+
+def labelled_counts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Hashed term counts of the labelled mails, and the dropped paths with reasons."""
+    return mail_ops.label_mails(counted_mails(spark, folder), _lines(spark, folder))
+
+
 def split_mails(spark: SparkSession, folder: str, columns: tuple[str, ...] = ()) -> DataFrame:
     """Labelled mails with their repeatable ``split``."""
     labelled, _ = labelled_mails(spark, folder, columns)
@@ -107,8 +119,7 @@ def tokenize_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def hash_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``path, slot, count``: raw token counts in 1000 hashed slots, one row per occupied slot."""
-    counted = tf.hash_counts(_tokens(spark, folder))
-    return tf.term_count_rows(counted, ["path"])
+    return tf.term_count_rows(counted_mails(spark, folder), ["path"])
 
 
 def token_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,9 +180,10 @@ def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_leakage(spark: SparkSession, folder: str) -> DataFrame:
     """How many test mails have a byte-equal text in train (grouped by a SHA-256 of the text)."""
-    df = split_mails(spark, folder, ("content",))
     digest = text.content_digest(F.coalesce(F.col("content"), F.lit("")))
-    groups = df.groupBy(digest.alias("_d")).agg(
+    files = _files(spark, folder).select("path", digest.alias("_d")).distinct()
+    df = mail_ops.with_split(mail_ops.label_mails(files, _lines(spark, folder))[0])
+    groups = df.groupBy("_d").agg(
         F.sum((F.col("split") == "train").cast("long")).alias("tr"),
         F.sum((F.col("split") == "test").cast("long")).alias("te"),
     )
@@ -195,7 +207,7 @@ def assign_folds(spark: SparkSession, folder: str, folds: int = presets.TEXT_FOL
 
 def text_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """``path, split, label, slot, count`` for every labelled mail and occupied slot."""
-    df = tf.hash_counts(tf.tokenize(split_mails(spark, folder, ("content",))))
+    df = mail_ops.with_split(labelled_counts(spark, folder)[0])
     return tf.term_count_rows(df, ["path", "split", "label"])
 
 

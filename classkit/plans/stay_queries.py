@@ -24,14 +24,18 @@ def latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_stay_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the current stay table (one latest version per stay) and return it.
+    """Merge the extracts into the current stay table under ``out_dir`` and return it.
 
-    The merge is order-independent and idempotent: rerunning it over the same
-    extracts writes the same table.
+    Each merge writes a further ``merge=<n>`` folder from the last one, so a stop in between leaves the
+    last table as it was, and running again gives the same table.
     """
     out = out_dir or storage.new_run_dir(spark, "current_stays")
-    stay_ops.upsert_stay_records(raw_stays(spark, folder)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    stored = storage.read_if_written(spark, out)
+    last = -1 if stored is None else stored.agg(F.max("merge")).first()[0]
+    current = None if stored is None else stored.where(F.col("merge") == last).drop("merge")
+    path = f"{out}/merge={last + 1}"
+    stay_ops.merge_stays(current, raw_stays(spark, folder)).write.mode("overwrite").parquet(path)
+    return stay_ops.current_stays(spark.read.parquet(path))
 
 
 def ingest_stay_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -37,12 +37,20 @@ def stream_dedupe_mails(spark: SparkSession, folder: str, out_dir: str | None =
 
 def stream_score_mails(spark: SparkSession, folder: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None, model=None) -> DataFrame:
-    """Train the spam model in batch first (unless one is given), then score arriving files."""
+    """Train the spam model in batch first (unless one is given), then score arriving files.
+
+    A restart with the same run folder goes on with the model trained there.
+    """
+    from pyspark.ml.classification import LinearSVCModel
+
     from classkit.plans import text_job
 
     out = _run_dir(spark, "stream_score_mails", out_dir)
-    if model is None:
+    if model is None and storage.read_if_written(spark, f"{out}/trained") is None:
         model = text_job.run(spark, folder, f"{out}/model").model
+        spark.range(1).write.mode("overwrite").parquet(f"{out}/trained")  # the model is saved whole
+    elif model is None:
+        model = LinearSVCModel.load(f"{out}/model/model")
     files = stream_table(spark, folder, "mail_files", max_files_per_trigger)
     changelog.run_to_end(mail_streams.score(files, model, out, f"{out}/checkpoints/score"))
     return mail_streams.predictions(spark, out)

@@ -15,14 +15,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a file stream: new files dropped into the folder arrive as new rows.
+    """Read a table as a file stream: new files arrive as new rows.
 
-    The source is the folder itself, filtered to the table's files, so that a
-    table stored as one file or as many part files streams the same way.
+    The table may be one file or a folder of part files; the source is a pattern that fits both.
     """
-    pattern = f"{name}.parquet*"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{table_path(folder, name)}*")

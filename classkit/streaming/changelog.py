@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classkit import storage
 from classkit.operators.common import first_per_key
 
 
@@ -26,12 +27,10 @@ def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
 
 def current(spark: SparkSession, table: str, key: list[str], schema: str | None = None) -> DataFrame:
     """Latest row per key across all written batches."""
-    try:
-        df = spark.read.parquet(table)
-    except Exception:
-        # No micro-batch has written yet: the table is empty.
+    df = storage.read_if_written(spark, table)
+    if df is None:  # no micro-batch has written yet
         if schema is None:
-            raise
+            raise FileNotFoundError(table)
         return spark.createDataFrame([], schema).drop("batch")
     latest = first_per_key(df, key, [F.col("batch").desc()])
     return latest.drop("batch")
@@ -39,10 +38,8 @@ def current(spark: SparkSession, table: str, key: list[str], schema: str | None
 
 def appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All rows of an append-only per-batch table (empty with ``schema`` when nothing was written)."""
-    try:
-        return spark.read.parquet(table).drop("batch")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    df = storage.read_if_written(spark, table)
+    return spark.createDataFrame([], schema) if df is None else df.drop("batch")
 
 
 def run_to_end(writer) -> None:
