@@ -19,7 +19,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
     The table may be one file or a folder of part files; the source is a pattern that fits both.
     """
-    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
+    files = f"{table_path(folder, name)}*"
+    reader = spark.readStream.schema(spark.read.parquet(files).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{table_path(folder, name)}*")
+    return reader.parquet(files)
