@@ -89,7 +89,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, size: int, similar
 
 
 def _rare_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """(key, id, n, point) for the rarest shingles of each set, of which two linked sets share one at least."""
+    """(key, id, n) for the rarest shingles of each set, of which two linked sets share one at least."""
 
     def explode(batches):
         for batch in batches:
@@ -98,18 +98,27 @@ def _rare_shingles(sets: DataFrame, similarity: Fraction) -> DataFrame:
             prefix = n - -(-similarity.numerator * n // similarity.denominator) + 1
             take = np.maximum(prefix - (n - np.array([len(k) for k in keys], np.int64)), 0)
             at = pa.array(np.repeat(np.arange(len(n)), take))
-            points = [np.bincount((k >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS).astype(np.uint16).tobytes()
-                      for k in keys]
             found = np.concatenate([np.zeros(0, np.uint64), *(k[:t] for k, t in zip(keys, take))])
             for i in range(0, len(at), 20_000):
                 part = at.slice(i, 20_000)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[i:i + 20_000].view(np.int64)), batch["id"].take(part), batch["n"].take(part),
-                     pa.array(points, pa.binary()).take(part)], names=["key", "id", "n", "point"])
+                    [pa.array(found[i:i + 20_000].view(np.int64)), batch["id"].take(part), batch["n"].take(part)],
+                    names=["key", "id", "n"])
 
     return sets.select("id", "n", "shared").mapInArrow(explode, T.StructType([
-        T.StructField("key", T.LongType()), sets.schema["id"], T.StructField("n", T.LongType()),
-        T.StructField("point", T.BinaryType())]))
+        T.StructField("key", T.LongType()), sets.schema["id"], T.StructField("n", T.LongType())]))
+
+
+def _points(sets: DataFrame) -> DataFrame:
+    """(id, point): how many of a set's shared shingles fall into each group."""
+
+    def count(batches):
+        for batch in batches:
+            keys = [(np.frombuffer(x, np.uint64) >> np.uint64(40)).astype(np.int64) % GROUPS for x in batch["shared"].to_pylist()]
+            points = [np.bincount(k, minlength=GROUPS).astype(np.uint32).tobytes() for k in keys]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(points, pa.binary())], names=["id", "point"])
+
+    return sets.select("id", "shared").mapInArrow(count, T.StructType([sets.schema["id"], T.StructField("point", T.BinaryType())]))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -157,10 +166,10 @@ class CountTree:
         return self.order[pruned(below(at, len(self.points)), self.points, self.sizes)]
 
 
-def _candidates(rare: DataFrame, similarity: Fraction) -> DataFrame:
+def _candidates(rare: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Pairs (a, b) of different parts that share a rare shingle and that the R-tree cannot rule out.
 
-    ``rare`` has (key, id, n, point, part).  Per key only sets outside its largest part search, and
+    ``rare`` has (key, id, n, part).  Per key only sets outside its largest part search, and
     they search all others.  Both sides are cut into slices, so no task holds more than two.
     """
     per_part = rare.groupBy("key", "part").agg(F.count("*").alias("n_part"))
@@ -168,7 +177,7 @@ def _candidates(rare: DataFrame, similarity: Fraction) -> DataFrame:
                                        F.max_by("part", F.struct("n_part", "part")).alias("most"), F.count("*").alias("parts"))
     keys = keys.where("parts > 1").select("key", "most", F.ceil(F.col("n_key") / SLICE).alias("slices"),
                                           F.ceil((F.col("n_key") - F.col("n_most")) / SLICE).alias("askers"))
-    rows = rare.join(keys, "key")
+    rows = rare.join(keys, "key").join(_points(sets), "id")
     salt, of_set = F.xxhash64("id"), ["id", "n", "point", "part"]
 
     def each(n: str) -> Column:
@@ -180,7 +189,7 @@ def _candidates(rare: DataFrame, similarity: Fraction) -> DataFrame:
                                            F.lit(True))
 
     def points(table: pa.Table) -> np.ndarray:
-        return np.frombuffer(b"".join(table["point"].to_pylist()), np.uint16).reshape(-1, GROUPS)
+        return np.frombuffer(b"".join(table["point"].to_pylist()), np.uint32).reshape(-1, GROUPS)
 
     def search(table: pa.Table) -> pa.Table:
         asked, a, b = column(table, "asks"), [], []
@@ -222,8 +231,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(_linked(stars, heads, similarity), "links")
     parts = components(links)
     apart = rare.join(groups.select("key"), "key").join(parts.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", "n", "point", F.coalesce("component", "id").alias("part"))
-    more = _linked(_candidates(apart, similarity), heads, similarity)
+        "key", "id", "n", F.coalesce("component", "id").alias("part"))
+    more = _linked(_candidates(apart, heads, similarity), heads, similarity)
     whole = components(links.union(more)).withColumnRenamed("node", "id")
     of_set = heads.join(whole, "id", "left").select(*digest, F.coalesce("component", "id").alias("component"))
     return sets.join(of_set, digest, "left").select(
