@@ -11,24 +11,6 @@ def share_of_total(counts: DataFrame, n_col: str = "n", digits: int = 6) -> Colu
     return F.round(F.col(n_col) / F.sum(n_col).over(Window.partitionBy()), digits)
 
 
-def latest_per_key(df: DataFrame, key: str | list[str], order: str, versions_col: str | None = None) -> DataFrame:
-    """Keep the row with the largest ``order`` value per key.
-
-    One shuffle on the key and one sort inside each partition; rows tied on
-    (key, order) must be copies.  With ``versions_col``, the number of distinct
-    ``order`` values of the key is added: the dense rank of the last row.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    ordered = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
-    whole = Window.partitionBy(*keys)
-    ranked = df.withColumn("_rn", F.row_number().over(ordered)).withColumn(
-        "_n", F.count(F.lit(1)).over(whole)
-    )
-    if versions_col:
-        ranked = ranked.withColumn(versions_col, F.dense_rank().over(ordered).cast("long"))
-    return ranked.where(F.col("_rn") == F.col("_n")).drop("_rn", "_n")
-
-
 def first_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     """Keep the first row per key under ``order`` (one shuffle on the key, one local sort)."""
     w = Window.partitionBy(*key).orderBy(*order)

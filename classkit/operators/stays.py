@@ -7,21 +7,19 @@ from pyspark.sql import functions as F
 
 from classkit import presets
 from classkit.functions import bins, codes, hashing
-from classkit.operators.common import first_per_key, latest_per_key
+from classkit.operators.common import first_per_key
 
 DOUBLE_MEASUREMENTS = {"hemoglobin", "creatinine", "albumin"}
 
 
-def latest_stays(stays: DataFrame, with_versions: bool = False) -> DataFrame:
+def latest_stays(stays: DataFrame) -> DataFrame:
     """One row per ``stay_id``: the version with the largest ``extracted_at``.
 
     Rows equal in (stay_id, extracted_at) are copies, so ties cannot disagree.
     One shuffle on stay_id; the hot ``patient_id`` placeholder plays no part.
-    Without the version count, the first row by descending extract time is
-    kept, which lets Spark drop older versions map-side before the shuffle.
+    The first row by descending extract time is kept, which lets Spark drop
+    older versions map-side before the shuffle.
     """
-    if with_versions:
-        return latest_per_key(stays, "stay_id", "extracted_at", "versions")
     return first_per_key(stays, ["stay_id"], [F.col("extracted_at").desc()])
 
 
