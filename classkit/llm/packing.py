@@ -30,6 +30,7 @@ SEQUENCE = 4096
 GRAIN = 512
 END_OF_TEXT = 2
 QUEUES = 1 << 16  # sources are hashed into so many queues, which bounds what the driver gathers
+SENT_PLACES = 1_000_000  # places of queues in partitions, of 20 bytes each, that are broadcast; more are joined by a shuffle
 
 
 class WordBpe:
@@ -138,12 +139,15 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
                        (F.lit(None) if share is None else share).cast("double").alias("share"))
     tokens = stored(_tokens(rows, tokenizer, end_of_text), "tokens")
     parts = tokens.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("n"), F.max("share").alias("share"))
-    queues = parts.groupBy("queue").agg(F.sum("n").alias("n"), F.max("share").alias("share")).orderBy("queue").toPandas()
+    queues = parts.groupBy("queue").agg(F.sum("n").alias("n"), F.max("share").alias("share"), F.count("*").alias("parts"))
+    queues = queues.orderBy("queue").toPandas()
     totals = queues["n"].to_numpy(np.int64)
     schedule = Schedule(totals, queues["share"].fillna(queues["n"]).to_numpy(float), grain)
     numbers = queues["queue"].to_numpy()
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = parts.select("queue", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    if queues["parts"].sum() <= SENT_PLACES:
+        bases = F.broadcast(bases)
 
     def place(batches):
         for batch in batches:
