@@ -5,12 +5,16 @@ Documents are dealt into chunks of a few megabytes.  Each chunk reports its dist
 counts of all chunks and answers each chunk with those of its keys that occur more than once.  A
 very common key costs one entry per chunk, however many documents hold it, and no pair of
 documents is ever formed.
+
+Runs of sorted keys travel as differences, and all numbers byte by byte: first the lowest byte of
+each, then the next.  High bytes are then long runs of zeros, which the shuffle's compression removes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +30,21 @@ _HALF = np.uint64(32)
 
 
 class Totals:
-    """A chunk's answer: how often its keys occur in the corpus."""
+    """A chunk's answer: how often its keys occur in the corpus.
+
+    With ``sent``, the keys that the chunk reported, the answer marks them instead of naming them.
+    """
 
-    def __init__(self, answer: pa.Table, n_parts: int, short: bool):
+    def __init__(self, answer: pa.Table, n_parts: int, short: bool, sent: np.ndarray | None = None):
         self._n_parts, self._short = n_parts, short
-        found = zip(*(answer[c].to_pylist() for c in ("part", "keys", "totals")))
-        pieces = [(_restored(part, keys, short), np.frombuffer(totals, np.uint32)) for part, keys, totals in sorted(found)]
+        found = sorted(zip(*(answer[c].to_pylist() for c in ("part", "keys", "totals"))))
+        if sent is None:
+            keys = [_restored(part, keys, short) for part, keys, _ in found]
+        else:
+            runs = _runs(_distinct(_shortened(sent, n_parts) if short else sent), n_parts, short)
+            keys = [run[np.unpackbits(np.frombuffer(marks, np.uint8), count=len(run)).view(bool)]
+                    for (_, run), (_, marks, _) in zip(runs, found, strict=True)]
+        pieces = [(k, _unpacked(totals, np.uint32)) for k, (_, _, totals) in zip(keys, found)]
         self._keys = np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in pieces)])
         self._totals = np.concatenate([np.zeros(0, np.uint32), *(t for _, t in pieces)]).astype(np.int64)
 
@@ -54,8 +67,41 @@ def _shortened(keys: np.ndarray, n_parts: int) -> np.ndarray:
     return (_part(keys, n_parts) << _HALF) | (keys & np.uint64(0xFFFFFFFF))
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order, by sorting; np.unique hashes, which takes many times as long here."""
+    keys = np.sort(keys)
+    return keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
+
+
+def _runs(keys: np.ndarray, n_parts: int, short: bool) -> list[tuple[int, np.ndarray]]:
+    """(part, its keys) of sorted keys."""
+    part = keys >> _HALF if short else _part(keys, n_parts)
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    return [(int(p[0]), run) for p, run in zip(np.split(part, cuts), np.split(keys, cuts)) if len(run)]
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The lowest bytes of all values, then the next ones, and so on."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(raw: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray, short: bool) -> bytes:
+    keys = keys.astype(np.uint32 if short else np.uint64)
+    return _packed(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _unpacked_keys(raw: bytes, short: bool) -> np.ndarray:
+    kind = np.uint32 if short else np.uint64
+    return np.cumsum(_unpacked(raw, kind), dtype=kind)
+
+
 def _restored(part: int, keys: bytes, short: bool) -> np.ndarray:
-    return np.frombuffer(keys, np.uint32) | (np.uint64(part) << _HALF) if short else np.frombuffer(keys, np.uint64)
+    found = _unpacked_keys(keys, short)
+    return found | (np.uint64(part) << _HALF) if short else found
 
 
 class Chunks:
@@ -71,11 +117,12 @@ class Chunks:
         self.n, self.short = max(1, math.ceil(size / chunk_bytes)), short_keys
         self.frame = docs.select(F.pmod(F.xxhash64(id_col), F.lit(self.n)).cast("int").alias("chunk"), F.struct("*").alias("row"))
 
-    def shared(self, keys_of: Callable[..., np.ndarray], answers: DataFrame | None = None) -> DataFrame:
+    def shared(self, keys_of: Callable[..., np.ndarray], answers: DataFrame | None = None, *, marks: bool = False) -> DataFrame:
         """The answers to all chunks: those of their keys that occur at least twice in the corpus, with totals.
 
         ``keys_of`` gives the keys of a chunk's rows as uint64, with repeats.  With ``answers`` of an
-        earlier call it also gets the chunk's totals.
+        earlier call it also gets the chunk's totals.  With ``marks`` an answer has one bit for each
+        key sent, which tells whether it is shared, and not the shared keys.
         """
         n, short = self.n, self.short
 
@@ -84,28 +131,27 @@ class Chunks:
             if table.num_rows:
                 keys = keys_of(column(table, "row"), *(Totals(x, n, short) for x in answer))
             keys, counts = np.unique(_shortened(keys, n) if short else keys, return_counts=True)
-            part = keys >> _HALF if short else _part(keys, n)
-            cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(part)] if len(part) else [0]
-            keys, counts = keys.astype(np.uint32 if short else np.uint64), counts.astype(np.uint32)
-            runs = list(zip(cuts[:-1], cuts[1:]))
+            runs = _runs(keys, n, short)
+            counts = np.split(counts.astype(np.uint32), np.cumsum([len(run) for _, run in runs])[:-1]) if runs else []
             return pa.table({
-                "part": pa.array([int(part[a]) for a, _ in runs], pa.int32()),
-                "chunk": pa.array([table["chunk"][0].as_py() for _ in runs], pa.int32()),
-                "keys": pa.array([keys[a:b].tobytes() for a, b in runs], pa.binary()),
-                "counts": pa.array([counts[a:b].tobytes() for a, b in runs], pa.binary()),
+                "part": pa.array([part for part, _ in runs], pa.int32()),
+                "chunk": pa.array([table["chunk"][0].as_py()] * len(runs), pa.int32()),
+                "keys": pa.array([_packed_keys(run, short) for _, run in runs], pa.binary()),
+                "counts": pa.array([_packed(c) for c in counts], pa.binary()),
             })
 
         def add_up(table: pa.Table) -> pa.Table:
-            keys = [np.frombuffer(x, np.uint32 if short else np.uint64) for x in table["keys"].to_pylist()]
-            counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+            keys = [_unpacked_keys(x, short) for x in table["keys"].to_pylist()]
+            counts = np.concatenate([_unpacked(x, np.uint32) for x in table["counts"].to_pylist()])
             _, place = np.unique(np.concatenate(keys), return_inverse=True)
             totals = np.minimum(np.bincount(place, counts), 2**32 - 1).astype(np.uint32)[place]
             ends = np.cumsum([len(x) for x in keys])
-            answers = [(k[t > 1], t[t > 1]) for k, t in zip(keys, np.split(totals, ends[:-1]))]
+            answers = [(np.packbits(t > 1).tobytes() if marks else _packed_keys(k[t > 1], short), _packed(t[t > 1]))
+                       for k, t in zip(keys, np.split(totals, ends[:-1]))]
             return pa.table({
                 "part": column(table, "part"), "chunk": column(table, "chunk"),
-                "keys": pa.array([k.tobytes() for k, _ in answers], pa.binary()),
-                "totals": pa.array([t.tobytes() for _, t in answers], pa.binary()),
+                "keys": pa.array([k for k, _ in answers], pa.binary()),
+                "totals": pa.array([t for _, t in answers], pa.binary()),
             })
 
         chunks = self.frame.groupBy("chunk")
@@ -123,3 +169,19 @@ class Chunks:
             return work(column(rows, "row"), Totals(answer, n, short))
 
         return self.frame.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
+
+    def with_totals(self, view: Callable[[pa.StructArray], Any], work: Callable[[pa.StructArray, Any, Totals], pa.Table],
+                    schema) -> DataFrame:
+        """Run ``work`` on each chunk's rows, their ``view`` and the corpus totals of ``view(rows).keys``.
+
+        The view is made twice, so keys need not come back: only a mark for each and the totals do.
+        """
+        n, short = self.n, self.short
+        answers = self.shared(lambda rows: view(rows).keys, marks=True)
+
+        def run(rows: pa.Table, answer: pa.Table) -> pa.Table:
+            rows = column(rows, "row")
+            seen = view(rows)
+            return work(rows, seen, Totals(answer, n, short, seen.keys))
+
+        return self.frame.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)

@@ -72,8 +72,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, size: int, similar
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chunks = Chunks(docs, "id", "text")
 
-    def describe(rows: pa.StructArray, totals: Totals) -> pa.Table:
-        s = _Shingles(member(rows, "text"), size)
+    def describe(rows: pa.StructArray, s: _Shingles, totals: Totals) -> pa.Table:
         total, n = totals.of(s.keys), np.diff(s.first)
         order = np.lexsort((s.keys, total, s.text))
         keys, elsewhere = s.keys[order], total[order] > 1
@@ -82,8 +81,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, size: int, similar
         return pa.table({"id": member(rows, "id"), "n_shingles": n, "set_a": s.sums(mix(s.keys)).view(np.int64),
                          "set_b": s.sums(mix(~s.keys)).view(np.int64), "shared": pa.array(shared, pa.binary())})
 
-    answers = chunks.shared(lambda rows: _Shingles(member(rows, "text"), size).keys)
-    return chunks.map(answers, describe, T.StructType([
+    return chunks.with_totals(lambda rows: _Shingles(member(rows, "text"), size), describe, T.StructType([
         docs.schema["id"], *(T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")),
         T.StructField("shared", T.BinaryType())]))
 

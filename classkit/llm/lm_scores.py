@@ -25,7 +25,10 @@ _ANY_WORD = np.uint64(0x5851F42D4C957F2D)  # key that counts all words
 
 
 class _Ngrams:
-    """The n-grams of one chunk's texts; ``keys[k]`` are those of k + 1 words, by their first word."""
+    """The n-grams of one chunk's texts; ``by_length[k]`` are those of k + 1 words, by their first word.
+
+    ``keys`` are those of all lengths, and one more key for every word.
+    """
 
     def __init__(self, texts: pa.Array, order: int):
         words = Words(texts)
@@ -33,11 +36,12 @@ class _Ngrams:
         self.counts, self.first = words.counts, words.first
         self.text = np.repeat(np.arange(len(words.counts)), words.counts)
         self.starts = [window_starts(words.first, k) for k in range(1, order + 1)]
-        self.keys = [windows.at(s, k) for k, s in enumerate(self.starts, 1)]
+        self.by_length = [windows.at(s, k) for k, s in enumerate(self.starts, 1)]
+        self.keys = np.concatenate([*self.by_length, np.full(len(self.text), _ANY_WORD)])
 
     def elsewhere(self, k: int, totals: Totals) -> np.ndarray:
         """Per word, how often the n-gram of k + 1 words that begins there occurs in other documents."""
-        keys, text = self.keys[k], self.text[self.starts[k]]
+        keys, text = self.by_length[k], self.text[self.starts[k]]
         order = np.lexsort((keys, text))
         new = np.ones(len(keys), bool)
         new[1:] = (keys[order][1:] != keys[order][:-1]) | (text[order][1:] != text[order][:-1])
@@ -73,16 +77,11 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chunks = Chunks(docs, "id", "text", short_keys=True)
 
-    def keys(rows: pa.StructArray) -> np.ndarray:
-        found = _Ngrams(member(rows, "text"), order)
-        return np.concatenate([*found.keys, np.full(len(found.text), _ANY_WORD)])
-
-    def score(rows: pa.StructArray, totals: Totals) -> pa.Table:
-        ngrams = _Ngrams(member(rows, "text"), order)
+    def score(rows: pa.StructArray, ngrams: _Ngrams, totals: Totals) -> pa.Table:
         sums = np.bincount(ngrams.text, _log_scores(ngrams, totals, order, backoff), len(rows))
         return pa.table({"id": member(rows, "id"), "n_words": ngrams.counts, "log_score": sums})
 
-    scored = chunks.map(chunks.shared(keys), score, T.StructType([
+    scored = chunks.with_totals(lambda rows: _Ngrams(member(rows, "text"), order), score, T.StructType([
         docs.schema["id"], T.StructField("n_words", T.LongType()), T.StructField("log_score", T.DoubleType())]))
     return scored.select(F.col("id").alias(id_col), "n_words", "log_score",
                          F.try_divide("log_score", "n_words").alias("mean_log_score"))
