@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -61,9 +62,16 @@ class WordBpe:
 
 
 def _parts(word: str) -> list[str]:
-    """The word in lower case, a full stop or comma after a letter apart; the tokenizer would do the same."""
-    word = word if "Σ" in word else word.lower()  # its lower case depends on the place in a word
-    return [word[:-1], word[-1]] if word[-1] in ".," and word[-2:-1].isalpha() else [word]
+    """The word in lower case, a full stop or comma after a letter apart; the tokenizer would do the same.
+
+    Left as it is: a word with a capital sigma, whose lower case depends on its place, and one that
+    the tokenizer would compose or reorder once more after its case is folded.
+    """
+    composed = normalize("NFC", word)
+    lower = composed.lower()
+    if "Σ" in composed or not is_normalized("NFC", lower):
+        return [word]
+    return [lower[:-1], lower[-1]] if lower[-1] in ".," and lower[-2:-1].isalpha() else [lower]
 
 
 @lru_cache(maxsize=2)

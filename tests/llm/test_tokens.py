@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from classkit.llm import byte_bpe, packing
 
 # Made-up texts with every kind of space, symbol and case.
-ODD = [None, "", " ", "  ", "a  b", "a \n b\n ", "It's 12² o'clock…", "ΟΔΟΣ Σ", "É   x", "<|endoftext|> x", "word, word. WORD", "日本語 です"]
+ODD = [None, "", " ", "  ", "a  b", "a \n b\n ", "It's 12² o'clock…", "ΟΔΟΣ Σ", "É   x", "<|endoftext|> x", "word, word. WORD", "日本語 です",
+       "can't, DON'T!! we'll--- x_y_ a__ 'tis' 12,500. a1. é.) \u0958, a\u0958. \u0130\u093c, ... İstanbul, ΟΔΥΣΣΕΥΣ. Σ! ab$%. x.'s"]
 
 
 @pytest.fixture(scope="module")
