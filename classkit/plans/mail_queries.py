@@ -30,7 +30,12 @@ def labelled_mails(spark: SparkSession, folder: str, columns: tuple[str, ...] =
 def counted_mails(spark: SparkSession, folder: str) -> DataFrame:
     """``path, features`` per distinct mail file.  Texts are counted where they are read, so only the
     sparse counts are shuffled; rows equal in path are copies."""
-    counted = tf.hash_counts(tf.tokenize(_files(spark, folder).select("path", "content")))
+    return count_files(_files(spark, folder))
+
+
+def count_files(files: DataFrame) -> DataFrame:
+    """``counted_mails`` of any ``path, content`` rows."""
+    counted = tf.hash_counts(tf.tokenize(files.select("path", "content")))
     return counted.select("path", tf.FEATURES_COL).dropDuplicates(["path"])
 
 
@@ -216,3 +221,21 @@ def text_features(spark: SparkSession, folder: str, out_dir: str | None = None)
     out = out_dir or storage.new_run_dir(spark, "text_features")
     text_feature_rows(spark, folder).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def spam_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token of the labelled mails: spam and other mails that contain it, and its chi-squared statistic.
+
+    Each mail's distinct tokens are taken where it is read; the two class totals are the only values
+    that pass through the driver.
+    """
+    words = F.array_remove(F.array_distinct("tokens"), "").alias("tokens")
+    files = tf.tokenize(_files(spark, folder).select("path", "content")).select("path", words).dropDuplicates(["path"])
+    is_spam, is_ham = (F.count(F.when(F.col("label") == value, 1)) for value in (1, 0))
+    spam, ham = labelled_mails(spark, folder)[0].agg(is_spam, is_ham).first()
+    tokens = mail_ops.label_mails(files, _lines(spark, folder))[0].select("label", F.explode("tokens").alias("token"))
+    counts = tokens.groupBy("token").agg(is_spam.alias("spam_mails"), is_ham.alias("ham_mails"))
+    s, h = F.col("spam_mails").cast("double"), F.col("ham_mails").cast("double")
+    total = float(spam + ham)
+    divisor = F.lit(float(spam) * ham) * (s + h) * (total - s - h)
+    return counts.withColumn("chi2", F.when(divisor != 0, total * F.pow(s * ham - h * spam, 2) / divisor))

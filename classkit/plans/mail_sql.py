@@ -159,3 +159,14 @@ SELECT CAST(count(*) FILTER (WHERE tr > 0 AND te > 0) AS BIGINT) AS shared_texts
        round(CASE WHEN sum(te) > 0 THEN coalesce(sum(te) FILTER (WHERE tr > 0), 0) / sum(te) ELSE 0 END, 6) AS test_share
 FROM g
 """
+
+SPAM_TERMS_SQL = f"""
+WITH labelled AS ({LABELLED_MAILS_SQL}),
+tokens AS ({TOKENS_SQL}),
+totals AS (SELECT count(*) FILTER (label = 1)::DOUBLE AS s_all, count(*) FILTER (label = 0)::DOUBLE AS h_all FROM labelled),
+seen AS (SELECT DISTINCT path, label, unnest(tokens) AS token FROM tokens JOIN labelled USING (path)),
+counts AS (SELECT token, count(*) FILTER (label = 1) AS s, count(*) FILTER (label = 0) AS h FROM seen WHERE token <> '' GROUP BY token)
+SELECT token, s AS spam_mails, h AS ham_mails,
+       (s_all + h_all) * (s * h_all - h * s_all) ** 2 / nullif(s_all * h_all * (s + h) * (s_all + h_all - s - h), 0) AS chi2
+FROM counts, totals
+"""

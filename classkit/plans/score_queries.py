@@ -65,3 +65,20 @@ def evaluate_mail_runs(spark: SparkSession, folder: str) -> DataFrame:
 def approx_auc_binned(spark: SparkSession, folder: str, bins: int = 1000) -> DataFrame:
     """AUC per run from a curve of at most ``bins`` margin thresholds (quantile sketch)."""
     return metrics.binned_area_under_roc(_mail_outcomes(spark, folder), "margin", "label", by=["run_id"], bins=bins)
+
+
+def compare_mail_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of stored mail runs, on how many mails both, one or neither is right.
+
+    Mails with the same runs and outcomes are counted together first, so pairs are made once per
+    combination of outcomes and not per mail.
+    """
+    right = (F.col("margin") > 0) == (F.col("label") == 1)
+    runs = _mail_outcomes(spark, folder).groupBy("mail_id").agg(
+        F.sort_array(F.collect_list(F.struct("run_id", right.alias("right")))).alias("runs"))
+    alike = runs.groupBy("runs").agg(F.count("*").alias("n")).select("n", "runs", F.explode("runs").alias("a"))
+    pairs = alike.select("n", "a", F.explode(F.filter("runs", lambda r: r["run_id"] > F.col("a.run_id"))).alias("b"))
+    a, b = F.col("a.right"), F.col("b.right")
+    cases = {"both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "both_wrong": ~a & ~b}
+    return pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
+        F.sum("n").alias("mails"), *[F.sum(F.when(case, F.col("n")).otherwise(0)).alias(name) for name, case in cases.items()])

@@ -97,3 +97,11 @@ FROM stay_scores
 WHERE margins IS NULL OR len(margins) <> 4 OR list_count(margins) <> 4
    OR list_bool_or(list_transform(margins, lambda m: isnan(m)))
 """
+
+COMPARE_MAIL_RUNS_SQL = with_ctes(VALID_LABELS_CTE, MAIL_OUTCOMES_CTE) + """,
+judged AS (SELECT run_id, mail_id, (margin > 0) = (label = 1) AS ok FROM mo)
+SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS mails,
+       count(*) FILTER (a.ok AND b.ok) AS both_right, count(*) FILTER (a.ok AND NOT b.ok) AS only_a_right,
+       count(*) FILTER (b.ok AND NOT a.ok) AS only_b_right, count(*) FILTER (NOT a.ok AND NOT b.ok) AS both_wrong
+FROM judged a JOIN judged b ON a.mail_id = b.mail_id AND a.run_id < b.run_id GROUP BY ALL
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classkit import presets, storage
@@ -192,8 +192,6 @@ def approx_code_frequencies(spark: SparkSession, folder: str, cutoff: float = 0.
     """
     codes = stay_ops.with_code_arrays(latest(spark, folder)).select(F.explode("diag_pri").alias("code"))
     counts = codes.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
-    from pyspark.sql import Window
-
     # The total runs over the per-code counts (one row per code of a bounded
     # code pool), never over the raw codes.
     share = F.col("n") / F.sum("n").over(Window.partitionBy())
@@ -232,3 +230,71 @@ def patient_stay_load(spark: SparkSession, folder: str) -> DataFrame:
         F.round(F.avg("stay_days"), 6).alias("mean_stay_days"),
         *[F.count(F.when(cls == c, 1)).alias(f"class_{c}") for c in range(presets.NUM_STAY_CLASSES)],
     )
+
+
+def patient_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stay: number, mean length and last of the patient's earlier stays, as known on admission.
+
+    Each version of a stay holds from its extract to the next one.  A stay meets only the versions of
+    its own patient; the placeholder for unidentified patients, the one patient id without a natural
+    bound on its stays, takes no part in the join.
+    """
+    versions = raw_stays(spark, folder).select("stay_id", "patient_id", "admitted_at", "extracted_at", "stay_days").distinct()
+    until = F.lead("extracted_at").over(Window.partitionBy("stay_id").orderBy("extracted_at"))
+    known = versions.withColumn("until", until).where(F.col("patient_id") != presets.UNIDENTIFIED_PATIENT).alias("v")
+    stays = latest(spark, folder).select("stay_id", "patient_id", "admitted_at")
+    named = stays.where(F.col("patient_id") != presets.UNIDENTIFIED_PATIENT).alias("s")
+    at = F.col("s.admitted_at")
+    earlier = named.join(known, (F.col("s.patient_id") == F.col("v.patient_id")) & (F.col("s.stay_id") != F.col("v.stay_id"))
+                         & (F.col("v.admitted_at") < at) & (F.col("v.extracted_at") <= at)
+                         & (F.col("v.until").isNull() | (F.col("v.until") > at)))
+    last = F.max(F.struct("v.admitted_at", "v.stay_id", "v.stay_days"))
+    history = earlier.groupBy("s.stay_id").agg(F.count("*").alias("n"), F.avg("v.stay_days").alias("mean_prior_days"), last.alias("last"))
+    unidentified = F.col("patient_id") == presets.UNIDENTIFIED_PATIENT
+    days = F.extract(F.lit("DAY"), F.col("admitted_at") - F.col("last.admitted_at"))
+    return stays.join(history, "stay_id", "left").select(
+        "stay_id", F.when(~unidentified, F.coalesce("n", F.lit(0))).alias("prior_stays"), "mean_prior_days",
+        F.col("last.stay_days").alias("last_stay_days"), days.cast("long").alias("days_since_last"))
+
+
+def bed_occupancy_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Admissions, discharges and beds in use of every day, from the latest stay versions.
+
+    Stays are reduced to counts per day first; the running sum then reads one row per calendar day.
+    """
+    stays = latest(spark, folder).where("stay_days >= 0").select(
+        F.to_date("admitted_at").alias("start"), "stay_days", F.to_date("extracted_at").alias("seen"))
+    events = stays.select("seen", F.explode(F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("came"), F.lit(0).alias("left")),
+        F.struct(F.date_add("start", F.col("stay_days")).alias("day"), F.lit(0).alias("came"), F.lit(1).alias("left")))).alias("e"))
+    per_day = events.groupBy("e.day").agg(F.sum("e.came").alias("admissions"), F.sum("e.left").alias("discharges"))
+    span = stays.agg(F.min("start").alias("first"), F.max("seen").alias("last")).where("first <= last")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    counted = days.join(per_day, "day", "left").na.fill(0)
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return counted.withColumn("occupied", F.sum(F.col("admissions") - F.col("discharges")).over(so_far))
+
+
+def stay_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model input and quarter: stays, and how far the shares of its categories moved since the quarter before.
+
+    One aggregate counts the categories; all that follows reads those few counts.
+    """
+    stays = stay_ops.measurement_bins(stay_ops.recoded(stay_ops.filled(latest(spark, folder))))
+    category = {"stay_days": stay_ops.stay_class(F.col("stay_days"))}
+    category |= {m: F.col(f"{m}_bin") for m in presets.MEASUREMENTS} | {i: F.col(i) for i in presets.INDICATORS}
+    inputs = F.explode(F.array(*[F.struct(F.lit(n).alias("input_name"), c.cast("int").alias("category")) for n, c in category.items()]))
+    quarter = F.concat(F.year("admitted_at"), F.lit("-Q"), F.quarter("admitted_at"))
+    counts = stays.select(quarter.alias("quarter"), inputs.alias("i")).where("i.category IS NOT NULL").groupBy(
+        "i.input_name", "quarter", "i.category").agg(F.count("*").alias("k"))
+    by_time = Window.partitionBy("input_name").orderBy("quarter")
+    quarters = counts.groupBy("input_name", "quarter").agg(F.sum("k").alias("n")).withColumns(
+        {"next": F.lead("quarter").over(by_time), "first": F.row_number().over(by_time) == 1})
+    share = F.col("k") / F.col("n")
+    # Each share counts for its own quarter and against the next one.
+    moves = counts.join(quarters, ["input_name", "quarter"]).select("input_name", "category", F.explode(F.array(
+        F.struct("quarter", share.alias("share")), F.struct(F.col("next").alias("quarter"), (-share).alias("share")))).alias("m"))
+    moved = moves.groupBy("input_name", "m.quarter", "category").agg(F.abs(F.sum("m.share")).alias("by"))
+    drift = moved.groupBy("input_name", "quarter").agg((F.sum("by") / 2).alias("drift"))
+    return quarters.join(drift, ["input_name", "quarter"]).select(
+        "input_name", "quarter", "n", F.when(~F.col("first"), F.round("drift", 6)).alias("drift"))

@@ -141,3 +141,44 @@ WHERE first_class IS DISTINCT FROM latest_class GROUP BY first_class, latest_cla
 PATIENT_STAY_LOAD_SQL = _with(LATEST_CTE) + "SELECT patient_id, count(*) AS stays, round(avg(stay_days), 6) AS mean_stay_days, " + \
     ", ".join(f"CAST(sum(CASE WHEN {STAY_CLASS_EXPR} = {c} THEN 1 ELSE 0 END) AS BIGINT) AS class_{c}"
               for c in range(presets.NUM_STAY_CLASSES)) + " FROM latest GROUP BY patient_id"
+
+PATIENT_HISTORY_FEATURES_SQL = _with(LATEST_CTE) + f""",
+known AS (
+  SELECT l.stay_id, l.admitted_at AS since, l.patient_id AS who, s.stay_id AS other, arg_max(s, s.extracted_at) AS v
+  FROM latest l JOIN stays s ON s.stay_id <> l.stay_id AND s.extracted_at <= l.admitted_at
+   AND s.stay_id IN (SELECT stay_id FROM stays x WHERE x.patient_id = l.patient_id)
+  WHERE l.patient_id <> {presets.UNIDENTIFIED_PATIENT} GROUP BY ALL),
+earlier AS (SELECT * FROM known WHERE v.patient_id = who AND v.admitted_at < since),
+history AS (
+  SELECT stay_id, count(*) AS n, avg(v.stay_days) AS mean_days,
+         max({{'admitted': v.admitted_at, 'other': other, 'days': v.stay_days}}) AS last
+  FROM earlier GROUP BY stay_id)
+SELECT stay_id, CASE WHEN patient_id <> {presets.UNIDENTIFIED_PATIENT} THEN coalesce(n, 0) END AS prior_stays,
+       mean_days AS mean_prior_days, last.days AS last_stay_days, date_sub('hour', last.admitted, admitted_at) // 24 AS days_since_last
+FROM latest LEFT JOIN history USING (stay_id)
+"""
+
+BED_OCCUPANCY_DAILY_SQL = _with(LATEST_CTE) + """,
+s AS (SELECT admitted_at::DATE AS came, admitted_at::DATE + stay_days AS went, extracted_at::DATE AS seen FROM latest WHERE stay_days >= 0),
+days AS (SELECT unnest(generate_series(min(came), max(seen), INTERVAL 1 DAY))::DATE AS day FROM s)
+SELECT day, count(*) FILTER (came = day) AS admissions, count(*) FILTER (went = day) AS discharges,
+       count(*) FILTER (came <= day AND day < went) AS occupied
+FROM days LEFT JOIN s ON came <= day AND day <= went GROUP BY day
+"""
+
+_INPUTS = {"stay_days": STAY_CLASS_EXPR, **MEASURE_BIN_EXPR, **{i: f"coalesce({i}, 100)" for i in presets.INDICATORS}}
+STAY_FEATURE_DRIFT_SQL = _with(LATEST_CTE, "i AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS input_name, strftime(admitted_at, '%Y') || '-Q' || quarter(admitted_at) AS quarter, {e} AS c FROM latest"
+    for n, e in _INPUTS.items()) + ")") + """,
+q AS (SELECT *, lag(quarter) OVER (PARTITION BY input_name ORDER BY quarter) AS before
+      FROM (SELECT input_name, quarter, count(*) AS n FROM i WHERE c IS NOT NULL GROUP BY ALL)),
+k AS (SELECT input_name, quarter, c, count(*) / any_value(n) AS share FROM i JOIN q USING (input_name, quarter) WHERE c IS NOT NULL GROUP BY ALL),
+cats AS (SELECT DISTINCT input_name, c FROM k)
+SELECT q.input_name, q.quarter, any_value(q.n) AS n,
+       CASE WHEN any_value(q.before) IS NOT NULL
+            THEN round(sum(abs(coalesce(now.share, 0) - coalesce(old.share, 0))) / 2, 6) END AS drift
+FROM q JOIN cats USING (input_name)
+LEFT JOIN k now ON now.input_name = q.input_name AND now.quarter = q.quarter AND now.c = cats.c
+LEFT JOIN k old ON old.input_name = q.input_name AND old.quarter = q.before AND old.c = cats.c
+GROUP BY q.input_name, q.quarter
+"""

@@ -39,6 +39,14 @@ ALBUMIN_RECODE_VALUE = 1.0
 ONE_HOT_ORDER = INDICATORS + [
     "barthel", "pfeiffer", "hemoglobin", "creatinine", "albumin", "barthel_diff", "pfeiffer_diff",
 ]
+# Columns of a stay extract, in file order.
+STAY_SCHEMA = (
+    "stay_id long, patient_id long, admitted_at timestamp_ntz, extracted_at timestamp_ntz, stay_days int, "
+    "hemoglobin double, creatinine double, albumin double, barthel int, pfeiffer int, barthel_diff int, pfeiffer_diff int, "
+    "dementia int, constipation int, deafness int, visual_impairment int, "
+    "diag_pri string, diag_sec string, proc_pri string, proc_sec string, ext_causes string"
+)
+UNIDENTIFIED_PATIENT = 9999999999  # stands for every patient without a known identity
 CODE_LISTS = ["diag_pri", "diag_sec", "proc_pri", "proc_sec", "ext_causes"]
 
 # Code embeddings (skip-gram).

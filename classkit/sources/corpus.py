@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_corpus(spark: SparkSession, root: str) -> DataFrame:
+def read_corpus(spark: SparkSession, root: str, keep_empty: bool = False) -> DataFrame:
     """Read every file under ``root`` (recursively) as ``rel_path, content``.
 
     Files are read whole and decoded as UTF-8; line endings, tabs and blank
-    runs are kept.  Zero-byte files yield no row.  ``rel_path`` has real
+    runs are kept.  Zero-byte files yield no row, or with ``keep_empty`` one with the
+    text ''; Spark's file listing, which holds every path anyway, names them.  ``rel_path`` has real
     spaces: the file URI from ``_metadata.file_path`` is percent-decoded
     (a literal ``+`` is protected first, since URL decoding would turn it into a space).
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     # The root without scheme or trailing slash; the relative path starts right after it.
     anchor = root.split(":", 1)[1] if root.startswith("file:") else root
     anchor = "/" + anchor.strip("/") + "/"
-    start = F.instr(decoded, anchor) + F.lit(len(anchor))
-    rel = F.expr("substring(_d, _s)")
-    return (df.withColumn("_d", decoded).withColumn("_s", start)
-            .select(rel.alias("rel_path"), F.col("value").alias("content")))
+
+    def rel_path(uri: str) -> Column:
+        path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.instr(path, anchor) + F.lit(len(anchor))).alias("rel_path")
+
+    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
+    texts = files.select(rel_path("_metadata.file_path"), F.col("value").alias("content"))
+    if not keep_empty:
+        return texts
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string").select(rel_path("uri"))
+    return texts.unionByName(listed.join(texts, "rel_path", "left_anti").withColumn("content", F.lit("")))

@@ -22,7 +22,7 @@ def duck_connection(folder: str):
 
 
 # DuckDB result types and the Spark types they stand for.
-SPARK_TYPE = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",
+SPARK_TYPE = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean", "DATE": "date",
               "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>", "DOUBLE[]": "array<double>"}
 
 

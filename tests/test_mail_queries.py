@@ -26,6 +26,7 @@ CASES = [
     (mq.preview, sql.PREVIEW_SQL),
     (mq.majority_baseline, sql.MAJORITY_BASELINE_SQL),
     (mq.split_leakage, sql.SPLIT_LEAKAGE_SQL),
+    (mq.spam_terms, sql.SPAM_TERMS_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (q.evaluate_mail_runs, sql.EVALUATE_MAIL_RUNS_SQL),
     (q.confusion_matrix_square, sql.CONFUSION_MATRIX_SQUARE_SQL),
     (q.unusable_stay_scores, sql.UNUSABLE_STAY_SCORES_SQL),
+    (q.compare_mail_runs, sql.COMPARE_MAIL_RUNS_SQL),
 ]
 
 

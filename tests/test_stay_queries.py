@@ -26,6 +26,9 @@ CASES = [
     (q.code_vocabulary, sql.CODE_VOCABULARY_SQL),
     (q.stay_label_drift, sql.STAY_LABEL_DRIFT_SQL),
     (q.patient_stay_load, sql.PATIENT_STAY_LOAD_SQL),
+    (q.patient_history_features, sql.PATIENT_HISTORY_FEATURES_SQL),
+    (q.bed_occupancy_daily, sql.BED_OCCUPANCY_DAILY_SQL),
+    (q.stay_feature_drift, sql.STAY_FEATURE_DRIFT_SQL),
 ]
 
 
