@@ -6,7 +6,7 @@ collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -218,3 +218,9 @@ def holdout_report(scored: DataFrame, out_path: str | None = None, split: str =
         report.write.mode("overwrite").parquet(out_path)
         return report.sparkSession.read.parquet(out_path)
     return report
+
+
+def fixed_report(spark: SparkSession, train_rows: int, accuracy_row: DataFrame) -> DataFrame:
+    """The hold-out report of a job as a table of its own, so that the frames behind it can be released."""
+    found = accuracy_row.first()
+    return spark.createDataFrame([(train_rows, found["n"], found["error"])], "train_rows long, test_rows long, test_error double")

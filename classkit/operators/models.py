@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, LinearSVCModel, OneVsRest, OneVsRestModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -57,30 +58,27 @@ class TuningResult:
 
 def tune_by_folds(make_estimator, grid: Sequence[float], evaluator, train: DataFrame, fold_col: str, folds: int,
                   parallelism: int = presets.TUNING_PARALLELISM) -> TuningResult:
-    """k-fold grid search with every (fold, grid value) fit in flight at once.
+    """k-fold grid search, fold by fold, with the fits of one fold's grid values in flight at once.
 
     ``make_estimator(value)`` builds the estimator for one grid value.  Each
     fit trains on the rows outside one fold and is scored by ``evaluator`` on
     that fold; the metric is averaged over folds, the best value (largest
     mean, earliest on ties; smallest when the evaluator prefers smaller) is
-    refitted on all of ``train``.  The fits are independent Spark jobs
-    submitted from concurrent threads (``concurrent_map``), so short jobs of
-    different fits overlap instead of running fold after fold.
+    refitted on all of ``train``.  A fold's training rows are kept once and
+    shared by its fits, so memory holds one such copy whatever the grid.
     """
     from classkit.operators.common import concurrent_map
 
-    def run(task):
-        k, i = task
-        fit_rows = train.where(F.col(fold_col) != k)
+    sums = [0.0] * len(grid)
+    for k in range(folds):
         held_out = train.where(F.col(fold_col) == k)
-        model = make_estimator(grid[i]).fit(fit_rows)
-        return k, i, evaluator.evaluate(model.transform(held_out))
+        fit_rows = train.where(F.col(fold_col) != k).persist(StorageLevel.MEMORY_AND_DISK)
 
-    tasks = [(k, i) for k in range(folds) for i in range(len(grid))]
-    results = concurrent_map(run, tasks, parallelism)
-    sums = [0.0] * len(grid)
-    for _, i, metric in results:
-        sums[i] += metric
+        def run(value):
+            return evaluator.evaluate(make_estimator(value).fit(fit_rows).transform(held_out))
+
+        sums = [total + metric for total, metric in zip(sums, concurrent_map(run, list(grid), parallelism))]
+        fit_rows.unpersist()
     means = [total / folds for total in sums]
     sign = 1 if evaluator.isLargerBetter() else -1
     best = max(range(len(grid)), key=lambda i: (sign * means[i], -i))
