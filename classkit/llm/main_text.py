@@ -1,8 +1,9 @@
 """Main text of web pages as the best-scoring stretch of words and tags.
 
 Words score positive and tags negative, so the article, where words are dense, is the contiguous
-stretch with the largest sum.  One linear scan finds it.  What a tag costs, and in which elements
-words do not count, is learned from pages whose article is marked.
+stretch with the largest sum.  One linear scan finds it.  What a tag costs, and which elements
+do not count, is learned from pages whose article is marked.  Elements that do not count score
+nothing, so a box inside the article, however long, does not part its beginning from its end.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ class Piece:
 
     text: str
     tag: str
-    keys: tuple[str, ...]  # element and class names of all open elements
+    keys: tuple[str, ...]  # element and class names of all open elements, a tag's own among them
     marked: bool  # inside a marked article
 
 
@@ -53,29 +54,32 @@ def pieces(html: str) -> list[Piece]:
     """The page in order; an end tag closes everything opened since its start tag."""
     out, open_, at = [], [], 0
 
+    def keys() -> tuple[str, ...]:
+        return tuple(k for _, names in open_ for k in names)
+
     def text(end: int) -> None:
         if end > at:
-            keys = tuple(k for _, names in open_ for k in names)
-            out.append(Piece(html[at:end], "", keys, any(t in MARKS for t, _ in open_)))
+            out.append(Piece(html[at:end], "", keys(), any(t in MARKS for t, _ in open_)))
 
     for m in _MARKUP.finditer(html):
         text(m.start())
         at, tag = m.end(), (m[3] or "").lower()
         if tag:
-            out.append(Piece("", tag, (), any(t in MARKS for t, _ in open_)))
+            out.append(Piece("", tag, keys(), any(t in MARKS for t, _ in open_)))
             if m[2]:
                 depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
                 del open_[len(open_) if depth is None else depth:]
             elif tag not in _NEVER_CLOSED and tag not in _INLINE and not m[4].endswith("/"):
                 names = {w for found in _NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w}
                 open_.append((tag, tuple(sorted(names | ({tag} - _PLAIN)))))
+                out[-1].keys = keys()
     text(len(html))
     return out
 
 
 @dataclass
 class Weights:
-    """Cost per tag, and names of elements whose words do not count."""
+    """Cost per tag, and names of elements whose words and tags do not count."""
 
     tags: dict[str, float]
     outside: frozenset[str]
@@ -102,11 +106,12 @@ def main_text(html: str, weights: Weights) -> str:
     page = pieces(html)
     best, best_sum, start, total = (0, 0), 0.0, 0, 0.0
     for i, piece in enumerate(page):
+        if not weights.counts(piece):
+            continue
         if piece.tag:
             total -= 0.0 if piece.tag in MARKS else weights.tags.get(piece.tag, 0.1)
         else:
-            n = len(piece.text.split())
-            total += n if weights.counts(piece) else -n
+            total += len(piece.text.split())
         if total <= 0:
             start, total = i + 1, 0.0
         elif total > best_sum:

@@ -61,6 +61,15 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert found == {1: text, 2: text, 3: "", 4: "", 5: "<p", 6: ""}
 
 
+@pytest.mark.parametrize("before, after", [(300, 25), (5, 300), (30, 30)])
+@pytest.mark.parametrize("box", ["<aside>{}</aside>", "<div class='newsletter'>{}</div>", "<form><ul>{}</ul></form>"])
+def test_a_box_inside_an_article_parts_nothing(before, after, box):
+    """Made-up pages with a box near the end, near the start and in the middle of the article."""
+    first, last = " ".join(f"a{i}" for i in range(before)), " ".join(f"b{i}" for i in range(after))
+    page = f"<nav>Home page</nav><div><p>{first}</p>{box.format('<li>Sign up now</li>' * 40)}<p>{last}</p></div><footer>the end</footer>"
+    assert main_text.main_text(page, main_text.learn_weights([])) == f"{first} {last}"
+
+
 def test_quality_ledger(spark):
     texts = {0: None, 1: "", 2: "a b c a b c", 3: "a a a a", 4: "x\nx\n\n \n\nx y", 5: "## $a <b>", 6: " ".join(f"w{i}" for i in range(60))}
     docs = spark.createDataFrame([(i, t, 9) for i, t in texts.items()], "doc_id long, text string, n_words int")
