@@ -35,24 +35,22 @@ class Totals:
     With ``sent``, the keys that the chunk reported, the answer marks them instead of naming them.
     """
 
-    def __init__(self, answer: pa.Table, n_parts: int, short: bool, sent: np.ndarray | None = None):
-        self._n_parts, self._short = n_parts, short
+    def __init__(self, answer: pa.Table, n_parts: int, sent: np.ndarray | None = None):
         found = sorted(zip(*(answer[c].to_pylist() for c in ("part", "keys", "totals"))))
         if sent is None:
-            keys = [_restored(part, keys, short) for part, keys, _ in found]
+            keys = [_unpacked_keys(keys) for _, keys, _ in found]
         else:
-            runs = _runs(_distinct(_shortened(sent, n_parts) if short else sent), n_parts, short)
+            runs = _runs(_distinct(sent), n_parts)
             keys = [run[np.unpackbits(np.frombuffer(marks, np.uint8), count=len(run)).view(bool)]
                     for (_, run), (_, marks, _) in zip(runs, found, strict=True)]
-        pieces = [(k, _unpacked(totals, np.uint32)) for k, (_, _, totals) in zip(keys, found)]
+        pieces = [(k, _unpacked(totals)) for k, (_, _, totals) in zip(keys, found)]
         self._keys = np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in pieces)])
-        self._totals = np.concatenate([np.zeros(0, np.uint32), *(t for _, t in pieces)]).astype(np.int64)
+        self._totals = np.concatenate([np.zeros(0, np.uint64), *(t for _, t in pieces)]).astype(np.int64)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The total of each key; 1 for keys that occur once."""
         if not len(self._keys):
             return np.ones(len(keys), np.int64)
-        keys = _shortened(keys, self._n_parts) if self._short else keys
         at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         return np.where(self._keys[at] == keys, self._totals[at], 1)
 
@@ -62,20 +60,15 @@ def _part(keys: np.ndarray, n_parts: int) -> np.ndarray:
     return ((keys >> _HALF) * np.uint64(n_parts)) >> _HALF
 
 
-def _shortened(keys: np.ndarray, n_parts: int) -> np.ndarray:
-    """Keys of which the part and 32 more bits are left."""
-    return (_part(keys, n_parts) << _HALF) | (keys & np.uint64(0xFFFFFFFF))
-
-
 def _distinct(keys: np.ndarray) -> np.ndarray:
     """The distinct keys in order, by sorting; np.unique hashes, which takes many times as long here."""
     keys = np.sort(keys)
     return keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
 
 
-def _runs(keys: np.ndarray, n_parts: int, short: bool) -> list[tuple[int, np.ndarray]]:
+def _runs(keys: np.ndarray, n_parts: int) -> list[tuple[int, np.ndarray]]:
     """(part, its keys) of sorted keys."""
-    part = keys >> _HALF if short else _part(keys, n_parts)
+    part = _part(keys, n_parts)
     cuts = np.flatnonzero(np.diff(part)) + 1
     return [(int(p[0]), run) for p, run in zip(np.split(part, cuts), np.split(keys, cuts)) if len(run)]
 
@@ -85,36 +78,56 @@ def _packed(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _unpacked(raw: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def _unpacked(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
 
 
-def _packed_keys(keys: np.ndarray, short: bool) -> bytes:
-    keys = keys.astype(np.uint32 if short else np.uint64)
-    return _packed(np.diff(keys, prepend=keys.dtype.type(0)))
+def _unpacked_keys(raw: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(raw), dtype=np.uint64)
 
 
-def _unpacked_keys(raw: bytes, short: bool) -> np.ndarray:
-    kind = np.uint32 if short else np.uint64
-    return np.cumsum(_unpacked(raw, kind), dtype=kind)
+def _report(keys: np.ndarray, chunk: int, n_parts: int) -> pa.Table:
+    """A chunk's distinct keys and their counts, one row per key range."""
+    keys, counts = np.unique(keys, return_counts=True)
+    runs = _runs(keys, n_parts)
+    counts = np.split(counts.astype(np.uint64), np.cumsum([len(run) for _, run in runs])[:-1]) if runs else []
+    return pa.table({
+        "part": pa.array([part for part, _ in runs], pa.int32()),
+        "chunk": pa.array([chunk] * len(runs), pa.int32()),
+        "keys": pa.array([_packed_keys(run) for _, run in runs], pa.binary()),
+        "counts": pa.array([_packed(c) for c in counts], pa.binary()),
+    })
 
 
-def _restored(part: int, keys: bytes, short: bool) -> np.ndarray:
-    found = _unpacked_keys(keys, short)
-    return found | (np.uint64(part) << _HALF) if short else found
+def _added_up(reports: pa.Table, marks: bool) -> pa.Table:
+    """The answers to all chunks' reports on one key range."""
+    keys = [_unpacked_keys(x) for x in reports["keys"].to_pylist()]
+    counts = np.concatenate([_unpacked(x) for x in reports["counts"].to_pylist()])
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(place, counts).astype(np.uint64)[place]
+    ends = np.cumsum([len(x) for x in keys])
+    answers = [(np.packbits(t > 1).tobytes() if marks else _packed_keys(k[t > 1]), _packed(t[t > 1]))
+               for k, t in zip(keys, np.split(totals, ends[:-1]))]
+    return pa.table({
+        "part": column(reports, "part"), "chunk": column(reports, "chunk"),
+        "keys": pa.array([k for k, _ in answers], pa.binary()),
+        "totals": pa.array([t for _, t in answers], pa.binary()),
+    })
 
 
 class Chunks:
     """Rows of ``docs`` in chunks, their number in proportion to the bytes of text.
 
-    ``frame`` has (chunk, row) with every input column inside row.  With ``short_keys`` a key keeps
-    32 bits besides its range, which halves what is exchanged; as ranges grow in number with the
-    text, about one key in some thousands is then taken for another, at any size.
+    ``frame`` has (chunk, row) with every input column inside row.
     """
 
-    def __init__(self, docs: DataFrame, id_col: str, text_col: str, *, short_keys: bool = False, chunk_bytes: int = CHUNK_BYTES):
+    def __init__(self, docs: DataFrame, id_col: str, text_col: str, *, chunk_bytes: int = CHUNK_BYTES):
         size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-        self.n, self.short = max(1, math.ceil(size / chunk_bytes)), short_keys
+        self.n = max(1, math.ceil(size / chunk_bytes))
         self.frame = docs.select(F.pmod(F.xxhash64(id_col), F.lit(self.n)).cast("int").alias("chunk"), F.struct("*").alias("row"))
 
     def shared(self, keys_of: Callable[..., np.ndarray], answers: DataFrame | None = None, *, marks: bool = False) -> DataFrame:
@@ -124,49 +137,26 @@ class Chunks:
         earlier call it also gets the chunk's totals.  With ``marks`` an answer has one bit for each
         key sent, which tells whether it is shared, and not the shared keys.
         """
-        n, short = self.n, self.short
+        n = self.n
 
         def report(table: pa.Table, *answer: pa.Table) -> pa.Table:
-            keys = np.zeros(0, np.uint64)
-            if table.num_rows:
-                keys = keys_of(column(table, "row"), *(Totals(x, n, short) for x in answer))
-            keys, counts = np.unique(_shortened(keys, n) if short else keys, return_counts=True)
-            runs = _runs(keys, n, short)
-            counts = np.split(counts.astype(np.uint32), np.cumsum([len(run) for _, run in runs])[:-1]) if runs else []
-            return pa.table({
-                "part": pa.array([part for part, _ in runs], pa.int32()),
-                "chunk": pa.array([table["chunk"][0].as_py()] * len(runs), pa.int32()),
-                "keys": pa.array([_packed_keys(run, short) for _, run in runs], pa.binary()),
-                "counts": pa.array([_packed(c) for c in counts], pa.binary()),
-            })
-
-        def add_up(table: pa.Table) -> pa.Table:
-            keys = [_unpacked_keys(x, short) for x in table["keys"].to_pylist()]
-            counts = np.concatenate([_unpacked(x, np.uint32) for x in table["counts"].to_pylist()])
-            _, place = np.unique(np.concatenate(keys), return_inverse=True)
-            totals = np.minimum(np.bincount(place, counts), 2**32 - 1).astype(np.uint32)[place]
-            ends = np.cumsum([len(x) for x in keys])
-            answers = [(np.packbits(t > 1).tobytes() if marks else _packed_keys(k[t > 1], short), _packed(t[t > 1]))
-                       for k, t in zip(keys, np.split(totals, ends[:-1]))]
-            return pa.table({
-                "part": column(table, "part"), "chunk": column(table, "chunk"),
-                "keys": pa.array([k for k, _ in answers], pa.binary()),
-                "totals": pa.array([t for _, t in answers], pa.binary()),
-            })
+            if not table.num_rows:
+                return _report(np.zeros(0, np.uint64), 0, n)
+            return _report(keys_of(column(table, "row"), *(Totals(x, n) for x in answer)), table["chunk"][0].as_py(), n)
 
         chunks = self.frame.groupBy("chunk")
         if answers is None:
             reports = chunks.applyInArrow(lambda table: report(table), _REPORT)
         else:
             reports = chunks.cogroup(answers.groupBy("chunk")).applyInArrow(lambda table, answer: report(table, answer), _REPORT)
-        return reports.groupBy("part").applyInArrow(add_up, _ANSWER)
+        return reports.groupBy("part").applyInArrow(lambda reports: _added_up(reports, marks), _ANSWER)
 
     def map(self, answers: DataFrame, work: Callable[[pa.StructArray, Totals], pa.Table], schema) -> DataFrame:
         """Run ``work`` on each chunk's rows and its totals."""
-        n, short = self.n, self.short
+        n = self.n
 
         def run(rows: pa.Table, answer: pa.Table) -> pa.Table:
-            return work(column(rows, "row"), Totals(answer, n, short))
+            return work(column(rows, "row"), Totals(answer, n))
 
         return self.frame.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
 
@@ -176,12 +166,12 @@ class Chunks:
 
         The view is made twice, so keys need not come back: only a mark for each and the totals do.
         """
-        n, short = self.n, self.short
+        n = self.n
         answers = self.shared(lambda rows: view(rows).keys, marks=True)
 
         def run(rows: pa.Table, answer: pa.Table) -> pa.Table:
             rows = column(rows, "row")
             seen = view(rows)
-            return work(rows, seen, Totals(answer, n, short, seen.keys))
+            return work(rows, seen, Totals(answer, n, seen.keys))
 
         return self.frame.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)

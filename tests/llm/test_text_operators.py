@@ -7,8 +7,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from classkit.llm import chunks
 from classkit.llm.jaccard_join import near_duplicates
 from classkit.llm.lm_scores import backoff_scores
 from classkit.llm.substring_dedup import difference_cover, drop_repeated_passages
@@ -102,6 +105,18 @@ def test_backoff_scores_equal_direct_counts(spark, rows):
         assert (r.mean_log_score is None) == (not w)
 
 
+@pytest.mark.parametrize("marks", [False, True])
+def test_totals_and_keys_keep_their_width(marks):
+    """Two chunks with three billion of one key each, and keys that differ in high bits alone."""
+    keys = np.array([5, 5 + 2**40, 5 + 2**50], np.uint64)
+    counts = np.array([3 * 10**9, 1, 2], np.uint64)
+    reports = [chunks._report(keys[:n], i, 1).set_column(3, "counts", pa.array([chunks._packed(counts[:n])], pa.binary()))
+               for i, n in enumerate((2, 3))]
+    answers = chunks._added_up(pa.concat_tables(reports), marks)
+    totals = chunks.Totals(answers.slice(1), 1, keys if marks else None)
+    assert totals.of(np.append(keys, np.uint64(6))).tolist() == [6 * 10**9, 2, 2, 1]
+
+
 @pytest.mark.parametrize("operator", [drop_repeated_passages, near_duplicates, backoff_scores])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
