@@ -28,9 +28,22 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates: the one with the smallest id, or any if none has an id.
+
+    Rows whose id repeats or is null are told apart by a 64-bit hash of id and text instead.  Rows equal
+    in both share it, and one of them stays.
+    """
+    repeats = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeats")), "repeated-ids")
+    key = F.when(F.col("repeats") | F.col("doc_id").isNull(), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text").join(repeats, "doc_id", "left").select(
+        "doc", "doc_id", "text", key.alias("key"))
+    groups = jaccard_join.near_duplicates(rows, "key").groupBy("key").agg(F.first("component_id").alias("component"))
+    keys = rows.groupBy("key").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "copies")).alias("first")
+    kept = stored(groups.join(keys, "key").groupBy("component").agg(first).select("first.key", "first.copies"), "kept-rows")
+    single = rows.join(kept.where("copies = 1"), "key", "left_semi")
+    repeated = rows.join(kept.where("copies > 1"), "key", "left_semi").dropDuplicates(["key"])
+    return single.union(repeated).select("doc.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
