@@ -17,8 +17,11 @@ from classkit.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
-    found = language_id.identify(docs.select(F.struct("*").alias("doc"), "text"), language_id.fit_languages(docs))
+    """Drop documents in which no language can be told; without labels to learn from, those without a letter."""
+    net = language_id.fit_languages(docs)
+    if net is None:
+        return docs.where(language_id.has_letter("text"))
+    found = language_id.identify(docs.select(F.struct("*").alias("doc"), "text"), net)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*")
 
 

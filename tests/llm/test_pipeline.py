@@ -1,4 +1,4 @@
-"""The corpus pipeline on rows with repeated or missing ids."""
+"""The corpus pipeline on rows with repeated or missing ids and missing labels."""
 
 from __future__ import annotations
 
@@ -28,6 +28,12 @@ def rows() -> list[tuple]:
             row(6, g)]
 
 
+@pytest.mark.parametrize("lang", [None, "x"])
+def test_language_stage_drops_only_texts_without_letters(spark, lang):
+    docs = spark.createDataFrame([row(i, t, lang) for i, t in enumerate(["made up", "één", None, "", "12 34"])], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
+
+
 def test_one_row_of_each_group_stays(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     found = corpus_pipeline.one_of_each(spark, docs, "")
