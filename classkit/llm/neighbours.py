@@ -85,13 +85,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id"
     """(query_id, rank, id, score): for each query row the ``k`` rows of largest inner product that were found.
 
     Scores are exact; ties go to the smaller id.  Rows with a query's own id do not answer it.  Null and
-    zero vectors, vectors with null or non-finite components, and those shorter than the longest take no part.
+    zero vectors, vectors with null or non-finite components, and those not of the most frequent length take no part.
     Vectors are dealt into blocks and queries into slices, and each pair of the two is one task's work.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"), is_query.alias("asks"))
     rows = rows.where(_usable(F.col("v")))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    n, n_asks, longest, size = rows.agg(F.count("*"), F.count_if("asks"), F.max(norm), F.max(F.size("v"))).first()
+    sizes = rows.groupBy(F.size("v").alias("size")).agg(F.count("*").alias("n"), F.count_if("asks"), F.max(norm))
+    size, n, n_asks, longest = sizes.orderBy(F.desc("n"), F.desc("size")).first() or (0, 0, 0, 0.0)
     rows = rows.where(F.size("v") == F.lit(size))
     blocks, slices = max(1, math.ceil(n / BLOCK)), max(1, math.ceil(n_asks / QUERIES))
     own = F.xxhash64("id")

@@ -34,6 +34,12 @@ def test_neighbours_reach_the_recall(spark):
     assert nearest(docs.limit(0), F.lit(True), 5).collect() == []
 
 
+def test_a_longer_vector_does_not_displace_the_others(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(5)] + [(5, [100.0, 100.0, 100.0])]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id").isin(1, 5), 2).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [(1, 1, 4, 5.0), (1, 2, 3, 4.0)]
+
+
 def test_languages_of_unseen_texts(spark):
     """Texts of made-up words with the letters of each language."""
     rng = random.Random(4)
