@@ -2,9 +2,12 @@
 
 Documents are dealt into chunks of a few megabytes.  Each chunk reports its distinct 64-bit keys
 (hashes of word windows, say) once, sorted and cut into key ranges; one task per range adds the
-counts of all chunks and answers each chunk with those of its keys that occur more than once.  A
-very common key costs one entry per chunk, however many documents hold it, and no pair of
-documents is ever formed.
+counts of all chunks and tells each chunk which of its keys occur often enough.  A very common key
+costs one entry per chunk, however many documents hold it, and no pair of documents is ever formed.
+
+A report is cut into a fixed number of ranges, so the messages grow in proportion to the chunks.
+When there are more chunks than one task can add up, teams of chunks are added up first, and their
+sums are exchanged over finer ranges in the same way.
 
 Runs of sorted keys travel as differences, and all numbers byte by byte: first the lowest byte of
 each, then the next.  High bytes are then long runs of zeros, which the shuffle's compression removes.
@@ -13,62 +16,47 @@ each, then the next.  High bytes are then long runs of zeros, which the shuffle'
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classkit.llm.words import column
 
 CHUNK_BYTES = 4 << 20
-_REPORT = "part int, chunk int, keys binary, counts binary"
-_ANSWER = "part int, chunk int, keys binary, totals binary"
-_HALF = np.uint64(32)
+RANGE_BITS = 6  # a report is cut into 64 ranges
+SUMMED = 256  # reports on one range that a task adds up, at most
+_REPORT = "part long, owner int, keys binary, counts binary"
+_ANSWER = "part long, owner int, marks binary, totals binary"
 
 
 class Totals:
-    """A chunk's answer: how often its keys occur in the corpus.
-
-    With ``sent``, the keys that the chunk reported, the answer marks them instead of naming them.
-    """
+    """How often the reported keys occur in the corpus, for those that occur often enough."""
 
-    def __init__(self, answer: pa.Table, n_parts: int, sent: np.ndarray | None = None):
-        found = sorted(zip(*(answer[c].to_pylist() for c in ("part", "keys", "totals"))))
-        if sent is None:
-            keys = [_unpacked_keys(keys) for _, keys, _ in found]
-        else:
-            runs = _runs(_distinct(sent), n_parts)
-            keys = [run[np.unpackbits(np.frombuffer(marks, np.uint8), count=len(run)).view(bool)]
-                    for (_, run), (_, marks, _) in zip(runs, found, strict=True)]
-        pieces = [(k, _unpacked(totals)) for k, (_, _, totals) in zip(keys, found)]
-        self._keys = np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in pieces)])
-        self._totals = np.concatenate([np.zeros(0, np.uint64), *(t for _, t in pieces)]).astype(np.int64)
+    def __init__(self, keys: np.ndarray, totals: np.ndarray):
+        self._keys, self._totals = keys, totals.astype(np.int64)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        """The total of each key; 1 for keys that occur once."""
+        """The total of each key; 1 for keys that are too rare or were not reported."""
         if not len(self._keys):
             return np.ones(len(keys), np.int64)
         at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         return np.where(self._keys[at] == keys, self._totals[at], 1)
 
 
-def _part(keys: np.ndarray, n_parts: int) -> np.ndarray:
-    """Key range of each key, rising with the key."""
-    return ((keys >> _HALF) * np.uint64(n_parts)) >> _HALF
-
-
-def _distinct(keys: np.ndarray) -> np.ndarray:
+def distinct(keys: np.ndarray) -> np.ndarray:
     """The distinct keys in order, by sorting; np.unique hashes, which takes many times as long here."""
     keys = np.sort(keys)
     return keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
 
 
-def _runs(keys: np.ndarray, n_parts: int) -> list[tuple[int, np.ndarray]]:
-    """(part, its keys) of sorted keys."""
-    part = _part(keys, n_parts)
+def _runs(keys: np.ndarray, bits: int) -> list[tuple[int, np.ndarray]]:
+    """(range, its keys) of sorted keys, a range being the keys that agree in their first ``bits`` bits."""
+    part = keys >> np.uint64(64 - bits)
     cuts = np.flatnonzero(np.diff(part)) + 1
     return [(int(p[0]), run) for p, run in zip(np.split(part, cuts), np.split(keys, cuts)) if len(run)]
 
@@ -82,96 +70,123 @@ def _unpacked(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _packed_keys(keys: np.ndarray) -> bytes:
-    return _packed(np.diff(keys, prepend=np.uint64(0)))
-
-
 def _unpacked_keys(raw: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(raw), dtype=np.uint64)
 
 
-def _report(keys: np.ndarray, chunk: int, n_parts: int) -> pa.Table:
-    """A chunk's distinct keys and their counts, one row per key range."""
-    keys, counts = np.unique(keys, return_counts=True)
-    runs = _runs(keys, n_parts)
+def _report(keys: np.ndarray, counts: np.ndarray, owner: int, bits: int) -> pa.Table:
+    """The distinct sorted keys of a chunk or a team and their counts, one row per key range."""
+    runs = _runs(keys, bits)
     counts = np.split(counts.astype(np.uint64), np.cumsum([len(run) for _, run in runs])[:-1]) if runs else []
     return pa.table({
-        "part": pa.array([part for part, _ in runs], pa.int32()),
-        "chunk": pa.array([chunk] * len(runs), pa.int32()),
-        "keys": pa.array([_packed_keys(run) for _, run in runs], pa.binary()),
+        "part": pa.array([part for part, _ in runs], pa.int64()),
+        "owner": pa.array([owner] * len(runs), pa.int32()),
+        "keys": pa.array([_packed(np.diff(run, prepend=np.uint64(0))) for _, run in runs], pa.binary()),
         "counts": pa.array([_packed(c) for c in counts], pa.binary()),
     })
 
 
-def _added_up(reports: pa.Table, marks: bool) -> pa.Table:
-    """The answers to all chunks' reports on one key range."""
-    keys = [_unpacked_keys(x) for x in reports["keys"].to_pylist()]
-    counts = np.concatenate([_unpacked(x) for x in reports["counts"].to_pylist()])
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, counts).astype(np.uint64)[place]
-    ends = np.cumsum([len(x) for x in keys])
-    answers = [(np.packbits(t > 1).tobytes() if marks else _packed_keys(k[t > 1]), _packed(t[t > 1]))
-               for k, t in zip(keys, np.split(totals, ends[:-1]))]
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    return keys[new], np.add.reduceat(counts[order], new) if len(keys) else counts
+
+
+def _added_up(reports: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of reports on one range, and their totals."""
+    keys = [np.zeros(0, np.uint64), *(_unpacked_keys(x) for x in reports["keys"].to_pylist())]
+    counts = [np.zeros(0, np.uint64), *(_unpacked(x) for x in reports["counts"].to_pylist())]
+    return _summed(np.concatenate(keys), np.concatenate(counts))
+
+
+def _answers(reports: pa.Table, totals: Totals, least: int) -> pa.Table:
+    """For each report, a mark for each of its keys that tells whether it occurs often enough, and those keys' totals."""
+    found = [totals.of(_unpacked_keys(x)) for x in reports["keys"].to_pylist()]
     return pa.table({
-        "part": column(reports, "part"), "chunk": column(reports, "chunk"),
-        "keys": pa.array([k for k, _ in answers], pa.binary()),
-        "totals": pa.array([t for _, t in answers], pa.binary()),
+        "part": column(reports, "part"), "owner": column(reports, "owner"),
+        "marks": pa.array([np.packbits(t >= least).tobytes() for t in found], pa.binary()),
+        "totals": pa.array([_packed(t[t >= least].astype(np.uint64)) for t in found], pa.binary()),
     })
 
 
+def _answered(sent: np.ndarray, answer: pa.Table, bits: int) -> Totals:
+    """The totals of the distinct sorted keys ``sent``, from the answer to their report."""
+    found = sorted(zip(*(answer[c].to_pylist() for c in ("part", "marks", "totals"))))
+    keys, totals = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    for (_, run), (_, marks, total) in zip(_runs(sent, bits), found, strict=True):
+        keys.append(run[np.unpackbits(np.frombuffer(marks, np.uint8), count=len(run)).view(bool)])
+        totals.append(_unpacked(total))
+    return Totals(np.concatenate(keys), np.concatenate(totals))
+
+
 class Chunks:
     """Rows of ``docs`` in chunks, their number in proportion to the bytes of text.
 
     ``frame`` has (chunk, row) with every input column inside row.
     """
 
-    def __init__(self, docs: DataFrame, id_col: str, text_col: str, *, chunk_bytes: int = CHUNK_BYTES):
+    def __init__(self, docs: DataFrame, id_col: str, text_col: str, *, chunk_bytes: int = CHUNK_BYTES,
+                 range_bits: int = RANGE_BITS, summed: int = SUMMED):
         size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-        self.n = max(1, math.ceil(size / chunk_bytes))
-        self.frame = docs.select(F.pmod(F.xxhash64(id_col), F.lit(self.n)).cast("int").alias("chunk"), F.struct("*").alias("row"))
-
-    def shared(self, keys_of: Callable[..., np.ndarray], answers: DataFrame | None = None, *, marks: bool = False) -> DataFrame:
-        """The answers to all chunks: those of their keys that occur at least twice in the corpus, with totals.
-
-        ``keys_of`` gives the keys of a chunk's rows as uint64, with repeats.  With ``answers`` of an
-        earlier call it also gets the chunk's totals.  With ``marks`` an answer has one bit for each
-        key sent, which tells whether it is shared, and not the shared keys.
+        self.n, self.bits, self.summed = max(1, math.ceil(size / chunk_bytes)), range_bits, summed
+        dealt = F.xxhash64(id_col, F.when(F.col(id_col).isNull(), F.col(text_col)))
+        self.frame = docs.select(F.pmod(dealt, F.lit(self.n)).cast("int").alias("chunk"), F.struct("*").alias("row"))
+
+    def answers(self, reports: DataFrame, least: int, owners: int | None = None, level: int = 1) -> DataFrame:
+        """The answer to each row of ``reports``: which keys occur ``least`` times or more in all reports, and their totals."""
+        owners, bits = owners or self.n, self.bits * (level + 1)
+        if owners <= self.summed:
+            return reports.groupBy("part").applyInArrow(
+                lambda table: _answers(table, Totals(*_added_up(table)), least), _ANSWER)
+
+        def add_up(table: pa.Table) -> pa.Table:
+            return _report(*_added_up(table), table["team"][0].as_py(), bits)
+
+        def pass_on(table: pa.Table, answer: pa.Table) -> pa.Table:
+            return _answers(table, _answered(_added_up(table)[0], answer, bits), least)
+
+        teams = reports.withColumn("team", F.shiftright("owner", self.bits)).groupBy("part", "team")
+        above = self.answers(teams.applyInArrow(add_up, _REPORT), least, (owners >> self.bits) + 1, level + 1)
+        above = above.select(F.shiftright("part", self.bits).alias("range"), "owner", F.col("part"), "marks", "totals")
+        return teams.cogroup(above.groupBy("range", "owner")).applyInArrow(pass_on, _ANSWER)
+
+    def rounds(self, view: Callable[[pa.StructArray], Any], keys: Sequence[Callable[..., np.ndarray]],
+               work: Callable[..., pa.Table], schema, *, least: int = 2) -> DataFrame:
+        """Run ``work(rows, view(rows), *totals)`` on each chunk, with the corpus totals of the keys of each round.
+
+        ``keys[r](view(rows), *totals)`` gives the keys of a chunk in round r, with repeats, from the
+        totals of the rounds before.  So a later round can leave out what an earlier one has ruled out.
+        Totals below ``least`` are not told.  Keys are made anew in every round and so need not come
+        back: an answer has one bit for each.
         """
-        n = self.n
-
-        def report(table: pa.Table, *answer: pa.Table) -> pa.Table:
-            if not table.num_rows:
-                return _report(np.zeros(0, np.uint64), 0, n)
-            return _report(keys_of(column(table, "row"), *(Totals(x, n) for x in answer)), table["chunk"][0].as_py(), n)
-
-        chunks = self.frame.groupBy("chunk")
-        if answers is None:
-            reports = chunks.applyInArrow(lambda table: report(table), _REPORT)
-        else:
-            reports = chunks.cogroup(answers.groupBy("chunk")).applyInArrow(lambda table, answer: report(table, answer), _REPORT)
-        return reports.groupBy("part").applyInArrow(lambda reports: _added_up(reports, marks), _ANSWER)
+        bits = self.bits
 
-    def map(self, answers: DataFrame, work: Callable[[pa.StructArray, Totals], pa.Table], schema) -> DataFrame:
-        """Run ``work`` on each chunk's rows and its totals."""
-        n = self.n
-
-        def run(rows: pa.Table, answer: pa.Table) -> pa.Table:
-            return work(column(rows, "row"), Totals(answer, n))
+        def look(table: pa.Table, answer: pa.Table | None, until: int) -> tuple[pa.StructArray, Any, list[Totals]]:
+            rows, totals = column(table, "row"), []
+            seen = view(rows)
+            for r in range(until):
+                mine = answer.filter(pc.equal(answer["round"], r))
+                totals.append(_answered(distinct(keys[r](seen, *totals)), mine, bits))
+            return rows, seen, totals
 
-        return self.frame.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
+        def report(table: pa.Table, answer: pa.Table | None, r: int) -> pa.Table:
+            _, seen, totals = look(table, answer, r)
+            mine = keys[r](seen, *totals)
+            return _report(*_summed(mine, np.ones(len(mine), np.uint64)), table["chunk"][0].as_py(), bits)
 
-    def with_totals(self, view: Callable[[pa.StructArray], Any], work: Callable[[pa.StructArray, Any, Totals], pa.Table],
-                    schema) -> DataFrame:
-        """Run ``work`` on each chunk's rows, their ``view`` and the corpus totals of ``view(rows).keys``.
+        def later(r: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+            return lambda table, answer: report(table, answer, r)
 
-        The view is made twice, so keys need not come back: only a mark for each and the totals do.
-        """
-        n = self.n
-        answers = self.shared(lambda rows: view(rows).keys, marks=True)
+        chunks = self.frame.groupBy("chunk")
+        told = self.answers(chunks.applyInArrow(lambda table: report(table, None, 0), _REPORT), least).withColumn("round", F.lit(0))
+        for r in range(1, len(keys)):
+            sent = chunks.cogroup(told.groupBy("owner")).applyInArrow(later(r), _REPORT)
+            told = told.union(self.answers(sent, least).withColumn("round", F.lit(r)))
 
-        def run(rows: pa.Table, answer: pa.Table) -> pa.Table:
-            rows = column(rows, "row")
-            seen = view(rows)
-            return work(rows, seen, Totals(answer, n, seen.keys))
+        def finish(table: pa.Table, answer: pa.Table) -> pa.Table:
+            rows, seen, totals = look(table, answer, len(keys))
+            return work(rows, seen, *totals)
 
-        return self.frame.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
+        return chunks.cogroup(told.groupBy("owner")).applyInArrow(finish, schema)

@@ -81,7 +81,7 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, size: int, similar
         return pa.table({"id": member(rows, "id"), "n_shingles": n, "set_a": s.sums(mix(s.keys)).view(np.int64),
                          "set_b": s.sums(mix(~s.keys)).view(np.int64), "shared": pa.array(shared, pa.binary())})
 
-    return chunks.with_totals(lambda rows: _Shingles(member(rows, "text"), size), describe, T.StructType([
+    return chunks.rounds(lambda rows: _Shingles(member(rows, "text"), size), [lambda s: s.keys], describe, T.StructType([
         docs.schema["id"], *(T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")),
         T.StructField("shared", T.BinaryType())]))
 

@@ -1,8 +1,9 @@
 """Stupid-backoff language-model scores of documents.
 
-The counts of all n-grams are gathered from the whole corpus: each chunk of documents sends its
-distinct n-grams with their counts to the tasks that own their hash ranges, and gets the corpus
-totals back.  A word's score is the share of its context's occurrences that it follows; where the
+The counts of all n-grams are gathered from the whole corpus, single words first: each chunk of
+documents sends its distinct n-grams with their counts to the tasks that own their hash ranges, and
+gets the corpus totals back.  A longer n-gram is counted only where its shorter parts occur in other
+documents, since only then can it occur there too.  A word's score is the share of its context's occurrences that it follows; where the
 n-gram is unseen, ``backoff`` times the score under a context one word shorter.  A document's own
 n-grams are taken out of the totals first, since they would make every n-gram of it seen.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from classkit.llm.chunks import Chunks, Totals
-from classkit.llm.words import Windows, Words, member, window_starts
+from classkit.llm.words import Windows, Words, member, mix, window_starts
 from classkit.sources.tables import read_table
 
 ORDER = 3
@@ -25,10 +26,7 @@ _ANY_WORD = np.uint64(0x5851F42D4C957F2D)  # key that counts all words
 
 
 class _Ngrams:
-    """The n-grams of one chunk's texts; ``by_length[k]`` are those of k + 1 words, by their first word.
-
-    ``keys`` are those of all lengths, and one more key for every word.
-    """
+    """The n-grams of one chunk's texts; ``by_length[k]`` are those of k + 1 words, by their first word."""
 
     def __init__(self, texts: pa.Array, order: int):
         words = Words(texts)
@@ -37,26 +35,43 @@ class _Ngrams:
         self.text = np.repeat(np.arange(len(words.counts)), words.counts)
         self.starts = [window_starts(words.first, k) for k in range(1, order + 1)]
         self.by_length = [windows.at(s, k) for k, s in enumerate(self.starts, 1)]
-        self.keys = np.concatenate([*self.by_length, np.full(len(self.text), _ANY_WORD)])
+        self._elsewhere: dict[int, np.ndarray] = {}
 
-    def elsewhere(self, k: int, totals: Totals) -> np.ndarray:
-        """Per word, how often the n-gram of k + 1 words that begins there occurs in other documents."""
-        keys, text = self.by_length[k], self.text[self.starts[k]]
-        order = np.lexsort((keys, text))
-        new = np.ones(len(keys), bool)
-        new[1:] = (keys[order][1:] != keys[order][:-1]) | (text[order][1:] != text[order][:-1])
-        run = np.cumsum(new) - 1
-        out = np.zeros(len(self.text), np.int64)
-        out[self.starts[k][order]] = totals.of(keys[order]) - np.bincount(run)[run] if len(run) else 0
-        return np.maximum(out, 0)
+    def words(self) -> np.ndarray:
+        """The keys of all words, and one more key for every word."""
+        return np.concatenate([self.by_length[0], np.full(len(self.text), _ANY_WORD)])
 
+    def longer(self, *totals: Totals) -> np.ndarray:
+        """The n-grams one word longer than the last ones counted whose parts both occur in other documents.
 
-def _log_scores(ngrams: _Ngrams, totals: Totals, order: int, backoff: float) -> np.ndarray:
+        An n-gram that two documents hold has such parts in both, so none that can score is left out.
+        """
+        k = len(totals)
+        at, parts = self.starts[k], self.elsewhere(k - 1, totals[-1])
+        return self.by_length[k][(parts[at] > 0) & (parts[at + 1] > 0)]
+
+    def elsewhere(self, k: int, totals: Totals) -> np.ndarray:
+        """Per word, how often the n-gram of k + 1 words that begins there occurs in other documents."""
+        if k not in self._elsewhere:
+            out, total = np.zeros(len(self.text), np.int64), totals.of(self.by_length[k])
+            known = total > 1
+            keys, at, total = self.by_length[k][known], self.starts[k][known], total[known]
+            order = np.argsort(mix(keys ^ mix(self.text[at].astype(np.uint64))))
+            keys, at = keys[order], at[order]
+            text = self.text[at]
+            new = np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])][:len(keys)]
+            run = np.cumsum(new) - 1
+            out[at] = total[order] - np.bincount(run)[run] if len(run) else 0
+            self._elsewhere[k] = np.maximum(out, 0)
+        return self._elsewhere[k]
+
+
+def _log_scores(ngrams: _Ngrams, totals: tuple[Totals, ...], backoff: float) -> np.ndarray:
     """Natural log of every word's score."""
-    n_words = totals.of(np.array([_ANY_WORD]))[0] - ngrams.counts[ngrams.text]
-    seen = [ngrams.elsewhere(k, totals) for k in range(order)]
+    n_words = totals[0].of(np.array([_ANY_WORD]))[0] - ngrams.counts[ngrams.text]
+    seen = [ngrams.elsewhere(k, found) for k, found in enumerate(totals)]
     score = np.log(np.maximum(seen[0], 1) / np.maximum(n_words, 1))
-    for k in range(1, order):
+    for k in range(1, len(totals)):
         whole, context = np.zeros((2, len(score)), np.int64)
         at = ngrams.starts[k]
         whole[at + k], context[at + k] = seen[k][at], seen[k - 1][at]
@@ -77,11 +92,12 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chunks = Chunks(docs, "id", "text")
 
-    def score(rows: pa.StructArray, ngrams: _Ngrams, totals: Totals) -> pa.Table:
-        sums = np.bincount(ngrams.text, _log_scores(ngrams, totals, order, backoff), len(rows))
+    def score(rows: pa.StructArray, ngrams: _Ngrams, *totals: Totals) -> pa.Table:
+        sums = np.bincount(ngrams.text, _log_scores(ngrams, totals, backoff), len(rows))
         return pa.table({"id": member(rows, "id"), "n_words": ngrams.counts, "log_score": sums})
 
-    scored = chunks.with_totals(lambda rows: _Ngrams(member(rows, "text"), order), score, T.StructType([
+    keys = [_Ngrams.words, *[_Ngrams.longer] * (order - 1)]
+    scored = chunks.rounds(lambda rows: _Ngrams(member(rows, "text"), order), keys, score, T.StructType([
         docs.schema["id"], T.StructField("n_words", T.LongType()), T.StructField("log_score", T.DoubleType())]))
     return scored.select(F.col("id").alias(id_col), "n_words", "log_score",
                          F.try_divide("log_score", "n_words").alias("mean_log_score"))

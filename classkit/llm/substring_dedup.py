@@ -86,13 +86,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def passages(rows: pa.StructArray) -> _Passages:
         return _Passages(member(rows, text_col), window, period, cover)
 
-    def full_keys(rows: pa.StructArray, totals: Totals) -> np.ndarray:
-        p = passages(rows)
-        return p.windows.at(p.near(totals), window)
+    def full_keys(p: _Passages, anchors: Totals) -> np.ndarray:
+        return p.windows.at(p.near(anchors), window)
 
-    def cut(rows: pa.StructArray, totals: Totals) -> pa.Table:
-        p = passages(rows)
-        stays, w = p.keep(totals), p.words
+    def cut(rows: pa.StructArray, p: _Passages, anchors: Totals, full: Totals) -> pa.Table:
+        stays, w = p.keep(full), p.words
         kept_before = np.r_[0, np.cumsum(stays)]
         data, texts = w.data.tobytes(), []
         for a, b in zip(w.first[:-1], w.first[1:]):
@@ -102,11 +100,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return pa.table({"row": rows, "kept_text": pa.array(texts, pa.binary()).cast(pa.string()), "n_words": w.counts,
                          "n_removed": removed})
 
-    anchors = chunks.shared(lambda rows: passages(rows).anchor_keys())
-    full = chunks.shared(full_keys, anchors)
     added = [T.StructField("kept_text", T.StringType()), T.StructField("n_words", T.LongType()),
              T.StructField("n_removed", T.LongType())]
-    out = chunks.map(full, cut, T.StructType([chunks.frame.schema["row"], *added]))
+    out = chunks.rounds(passages, [_Passages.anchor_keys, full_keys], cut, T.StructType([chunks.frame.schema["row"], *added]))
     names = [x.name for x in added]
     return out.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in names), *names)
 

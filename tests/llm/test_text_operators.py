@@ -10,11 +10,13 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from classkit.llm import chunks
 from classkit.llm.jaccard_join import near_duplicates
 from classkit.llm.lm_scores import backoff_scores
 from classkit.llm.substring_dedup import difference_cover, drop_repeated_passages
+from classkit.llm.words import column, member
 
 SCHEMA = "doc_id long, text string, chunk string, n_words string"  # two names that the operators use themselves
 
@@ -105,18 +107,36 @@ def test_backoff_scores_equal_direct_counts(spark, rows):
         assert (r.mean_log_score is None) == (not w)
 
 
-@pytest.mark.parametrize("marks", [False, True])
-def test_totals_and_keys_keep_their_width(marks):
+def test_totals_and_keys_keep_their_width():
     """Two chunks with three billion of one key each, and keys that differ in high bits alone."""
     keys = np.array([5, 5 + 2**40, 5 + 2**50], np.uint64)
     counts = np.array([3 * 10**9, 1, 2], np.uint64)
-    reports = [chunks._report(keys[:n], i, 1).set_column(3, "counts", pa.array([chunks._packed(counts[:n])], pa.binary()))
-               for i, n in enumerate((2, 3))]
-    answers = chunks._added_up(pa.concat_tables(reports), marks)
-    totals = chunks.Totals(answers.slice(1), 1, keys if marks else None)
+    reports = pa.concat_tables([chunks._report(keys[:n], counts[:n], i, 6) for i, n in enumerate((2, 3))])
+    answers = chunks._answers(reports, chunks.Totals(*chunks._added_up(reports)), 2)
+    totals = chunks._answered(keys, answers.slice(1), 6)
     assert totals.of(np.append(keys, np.uint64(6))).tolist() == [6 * 10**9, 2, 2, 1]
 
 
+def test_messages_grow_in_proportion_and_totals_stay_right(spark):
+    """Numbers as texts, in so many chunks that their sums are exchanged over several levels."""
+    def values(rows):
+        return np.array([int(x) for x in member(rows, "text").to_pylist()], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+    def total(rows, keys, totals):
+        return pa.table({"id": member(rows, "id"), "total": totals.of(keys)})
+
+    sent = []
+    for n in (4000, 16000):
+        docs = spark.range(n).select("id", (F.col("id") % (n // 4)).cast("string").alias("text"))
+        few = chunks.Chunks(docs, "id", "text", chunk_bytes=100, range_bits=2, summed=4)
+        found = few.rounds(values, [lambda keys: keys], total, "id long, total long")
+        assert found.groupBy("total").count().collect() == [(4, n)]
+        reports = few.frame.groupBy("chunk").applyInArrow(
+            lambda t: chunks._report(np.sort(values(column(t, "row"))), np.ones(len(t)), t["chunk"][0].as_py(), 2), chunks._REPORT)
+        sent.append(reports.count() / few.n)
+    assert sent[1] <= sent[0] * 1.1
+
+
 @pytest.mark.parametrize("operator", [drop_repeated_passages, near_duplicates, backoff_scores])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
