@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BLOCK = 1 << 18  # bytes hashed at once
-_IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+SPACES = b" \t\n\v\f\r"
 _CODES = np.random.default_rng(20240229).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _FOLDED = _CODES.copy()
 _FOLDED[ord("A"):ord("Z") + 1] = _CODES[ord("a"):ord("z") + 1]
@@ -58,6 +58,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
     return mix(out)
 
 
+def one_of(data: np.ndarray, choice: bytes) -> np.ndarray:
+    """Whether each byte is one of ``choice``."""
+    return np.isin(np.arange(256), list(choice))[data]
+
+
 def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts with a line feed after each, and the position after each line feed."""
     raw = [b"" if x is None else x for x in texts.cast(pa.large_binary()).to_pylist()]
@@ -96,16 +101,16 @@ class TokenMemo:
 
 
 class Words:
-    """The words of a column of texts, null texts having none.
+    """The words of a column of texts, null texts having none; ``separators`` are the bytes between words.
 
     ``data`` holds the texts' bytes with a line feed after each; word w lies in
     ``data[starts[w]:ends[w]]`` and text t has the words ``first[t]`` to ``first[t + 1] - 1``.
     """
 
-    def __init__(self, texts: pa.Array, fold_case: bool = False):
+    def __init__(self, texts: pa.Array, fold_case: bool = False, separators: bytes = SPACES):
         self.data, text_ends = joined(texts)
         inside = np.zeros(len(self.data) + 1, bool)
-        np.logical_not(_IS_SPACE[self.data], out=inside[1:])
+        np.logical_not(one_of(self.data, separators), out=inside[1:])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.starts, self.ends = edges[::2], edges[1::2]
         self.first = np.r_[0, np.searchsorted(self.starts, text_ends)]
