@@ -92,12 +92,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def cut(rows: pa.StructArray, p: _Passages, anchors: Totals, full: Totals) -> pa.Table:
         stays, w = p.keep(full), p.words
         kept_before = np.r_[0, np.cumsum(stays)]
-        data, texts = w.data.tobytes(), []
-        for a, b in zip(w.first[:-1], w.first[1:]):
-            at = a + np.flatnonzero(stays[a:b])
-            texts.append(b" ".join([data[s:e] for s, e in zip(w.starts[at].tolist(), w.ends[at].tolist())]))
         removed = w.counts - np.diff(kept_before[w.first])
-        return pa.table({"row": rows, "kept_text": pa.array(texts, pa.binary()).cast(pa.string()), "n_words": w.counts,
+        return pa.table({"row": rows, "kept_text": w.texts(stays), "n_words": w.counts,
                          "n_removed": removed})
 
     added = [T.StructField("kept_text", T.StringType()), T.StructField("n_words", T.LongType()),

@@ -8,7 +8,7 @@ give the hash of any word window.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -124,6 +124,14 @@ class Words:
         """One hash per word."""
         return span_hashes(self.data, self.starts, self.ends, self._codes)
 
+    def texts(self, stays: np.ndarray) -> pa.Array:
+        """Each text's words that stay, joined by one space."""
+        data, texts = self.data.tobytes(), []
+        for a, b in zip(self.first[:-1], self.first[1:]):
+            at = a + np.flatnonzero(stays[a:b])
+            texts.append(b" ".join([data[s:e] for s, e in zip(self.starts[at].tolist(), self.ends[at].tolist())]))
+        return pa.array(texts, pa.binary()).cast(pa.string())
+
 
 class Windows:
     """Hashes of runs of words, from the words' hashes."""
@@ -143,6 +151,15 @@ def window_starts(first: np.ndarray, length: int) -> np.ndarray:
     return np.arange(room.sum()) + np.repeat(first[:-1] - np.r_[0, np.cumsum(room)[:-1]], room)
 
 
+def slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[slice]:
+    """The rows of ``texts`` in order, cut so that a slice holds about ``size`` bytes or one longer text."""
+    ends, at = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64)), 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, side="right")))
+        yield slice(at, end)
+        at = end
+
+
 def column(table: pa.Table, name: str) -> pa.Array:
     """A column as one array."""
     found = table[name].combine_chunks()
