@@ -44,14 +44,19 @@ class Totals:
         """The total of each key; 1 for keys that are too rare or were not reported."""
         if not len(self._keys):
             return np.ones(len(keys), np.int64)
+        order = np.argsort(keys)  # a search for sorted keys is several times as fast
+        keys = keys[order]
         at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-        return np.where(self._keys[at] == keys, self._totals[at], 1)
+        out = np.empty(len(keys), np.int64)
+        out[order] = np.where(self._keys[at] == keys, self._totals[at], 1)
+        return out
 
 
-def distinct(keys: np.ndarray) -> np.ndarray:
-    """The distinct keys in order, by sorting; np.unique hashes, which takes many times as long here."""
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and their counts, by sorting; np.unique hashes, which takes many times as long here."""
     keys = np.sort(keys)
-    return keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
+    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[new], np.diff(new, append=len(keys))
 
 
 def _runs(keys: np.ndarray, bits: int) -> list[tuple[int, np.ndarray]]:
@@ -90,7 +95,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """The distinct keys in order, and the sum of each one's counts."""
     order = np.argsort(keys)
     keys = keys[order]
-    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
     return keys[new], np.add.reduceat(counts[order], new) if len(keys) else counts
 
 
@@ -168,13 +173,12 @@ class Chunks:
             seen = view(rows)
             for r in range(until):
                 mine = answer.filter(pc.equal(answer["round"], r))
-                totals.append(_answered(distinct(keys[r](seen, *totals)), mine, bits))
+                totals.append(_answered(_distinct(keys[r](seen, *totals))[0], mine, bits))
             return rows, seen, totals
 
         def report(table: pa.Table, answer: pa.Table | None, r: int) -> pa.Table:
             _, seen, totals = look(table, answer, r)
-            mine = keys[r](seen, *totals)
-            return _report(*_summed(mine, np.ones(len(mine), np.uint64)), table["chunk"][0].as_py(), bits)
+            return _report(*_distinct(keys[r](seen, *totals)), table["chunk"][0].as_py(), bits)
 
         def later(r: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             return lambda table, answer: report(table, answer, r)

@@ -2,8 +2,8 @@
 
 The counts of all n-grams are gathered from the whole corpus, single words first: each chunk of
 documents sends its distinct n-grams with their counts to the tasks that own their hash ranges, and
-gets the corpus totals back.  A longer n-gram is counted only where its shorter parts occur in other
-documents, since only then can it occur there too.  A word's score is the share of its context's occurrences that it follows; where the
+gets the corpus totals back.  A longer n-gram is counted only where its shorter parts occur twice or
+more, since only then can it do so too.  A word's score is the share of its context's occurrences that it follows; where the
 n-gram is unseen, ``backoff`` times the score under a context one word shorter.  A document's own
 n-grams are taken out of the totals first, since they would make every n-gram of it seen.
 """
@@ -26,58 +26,73 @@ _ANY_WORD = np.uint64(0x5851F42D4C957F2D)  # key that counts all words
 
 
 class _Ngrams:
-    """The n-grams of one chunk's texts; ``by_length[k]`` are those of k + 1 words, by their first word."""
+    """The n-grams of one chunk's texts, by their first word."""
 
-    def __init__(self, texts: pa.Array, order: int):
+    def __init__(self, texts: pa.Array):
         words = Words(texts)
-        windows = Windows(words.hashes())
-        self.counts, self.first = words.counts, words.first
-        self.text = np.repeat(np.arange(len(words.counts)), words.counts)
-        self.starts = [window_starts(words.first, k) for k in range(1, order + 1)]
-        self.by_length = [windows.at(s, k) for k, s in enumerate(self.starts, 1)]
-        self._elsewhere: dict[int, np.ndarray] = {}
+        self.counts, self.first, self._hashes = words.counts, words.first, words.hashes()
+        self._windows = Windows(self._hashes)
+        self._repeated: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+
+    def starts(self, n: int) -> np.ndarray:
+        """The words that begin an n-gram of ``n`` words."""
+        return window_starts(self.first, n)
+
+    def keys(self, starts: np.ndarray, n: int) -> np.ndarray:
+        return self._windows.at(starts, n) if n > 1 else self._hashes[starts]
 
     def words(self) -> np.ndarray:
         """The keys of all words, and one more key for every word."""
-        return np.concatenate([self.by_length[0], np.full(len(self.text), _ANY_WORD)])
+        return np.concatenate([self._hashes, np.full(len(self._hashes), _ANY_WORD)])
+
+    def repeated(self, n: int, totals: tuple[Totals, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The n-grams that occur twice or more: their first words, keys and totals."""
+        if n not in self._repeated:
+            starts = self.candidates(n, totals)
+            keys = self.keys(starts, n)
+            total = totals[n - 1].of(keys)
+            self._repeated[n] = starts[total > 1], keys[total > 1], total[total > 1]
+        return self._repeated[n]
+
+    def candidates(self, n: int, totals: tuple[Totals, ...]) -> np.ndarray:
+        """The first words of the n-grams whose two parts, one word shorter, occur twice or more; all words if n is 1."""
+        starts = self.starts(n)
+        if n > 1:
+            found = np.zeros(len(self._hashes), bool)
+            found[self.repeated(n - 1, totals)[0]] = True
+            starts = starts[found[starts] & found[starts + 1]]
+        return starts
 
     def longer(self, *totals: Totals) -> np.ndarray:
-        """The n-grams one word longer than the last ones counted whose parts both occur in other documents.
-
-        An n-gram that two documents hold has such parts in both, so none that can score is left out.
-        """
-        k = len(totals)
-        at, parts = self.starts[k], self.elsewhere(k - 1, totals[-1])
-        return self.by_length[k][(parts[at] > 0) & (parts[at + 1] > 0)]
-
-    def elsewhere(self, k: int, totals: Totals) -> np.ndarray:
-        """Per word, how often the n-gram of k + 1 words that begins there occurs in other documents."""
-        if k not in self._elsewhere:
-            out, total = np.zeros(len(self.text), np.int64), totals.of(self.by_length[k])
-            known = total > 1
-            keys, at, total = self.by_length[k][known], self.starts[k][known], total[known]
-            order = np.argsort(mix(keys ^ mix(self.text[at].astype(np.uint64))))
-            keys, at = keys[order], at[order]
-            text = self.text[at]
-            new = np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])][:len(keys)]
-            run = np.cumsum(new) - 1
-            out[at] = total[order] - np.bincount(run)[run] if len(run) else 0
-            self._elsewhere[k] = np.maximum(out, 0)
-        return self._elsewhere[k]
+        """The keys of the n-grams one word longer than those counted last that can occur twice."""
+        n = len(totals) + 1
+        return self.keys(self.candidates(n, totals), n)
+
+    def elsewhere(self, n: int, totals: tuple[Totals, ...]) -> np.ndarray:
+        """Per word, how often the n-gram that begins there occurs in other documents."""
+        out, text = np.zeros(len(self._hashes), np.int64), np.repeat(np.arange(len(self.counts)), self.counts)
+        at, keys, total = self.repeated(n, totals)
+        order = np.argsort(mix(keys ^ mix(text[at].astype(np.uint64))))
+        keys, at = keys[order], at[order]
+        text = text[at]
+        new = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])][:len(keys)])
+        own = np.diff(new, append=len(keys))
+        out[at] = total[order] - np.repeat(own, own)
+        return out
 
 
 def _log_scores(ngrams: _Ngrams, totals: tuple[Totals, ...], backoff: float) -> np.ndarray:
     """Natural log of every word's score."""
-    n_words = totals[0].of(np.array([_ANY_WORD]))[0] - ngrams.counts[ngrams.text]
-    seen = [ngrams.elsewhere(k, found) for k, found in enumerate(totals)]
-    score = np.log(np.maximum(seen[0], 1) / np.maximum(n_words, 1))
+    in_text = np.arange(ngrams.counts.sum()) - np.repeat(ngrams.first[:-1], ngrams.counts)  # words before it
+    n_words = totals[0].of(np.array([_ANY_WORD]))[0] - np.repeat(ngrams.counts, ngrams.counts)
+    context = ngrams.elsewhere(1, totals)
+    score = np.log(np.maximum(context, 1) / np.maximum(n_words, 1))
     for k in range(1, len(totals)):
-        whole, context = np.zeros((2, len(score)), np.int64)
-        at = ngrams.starts[k]
-        whole[at + k], context[at + k] = seen[k][at], seen[k - 1][at]
-        has_context = np.arange(len(score)) - ngrams.first[ngrams.text] >= k
-        longer = np.log(np.maximum(whole, 1) / np.maximum(context, 1))
-        score = np.where(whole > 0, longer, score + np.where(has_context, np.log(backoff), 0.0))
+        whole = ngrams.elsewhere(k + 1, totals)
+        score += np.where(in_text >= k, np.log(backoff), 0.0)
+        seen = np.flatnonzero(whole)
+        score[seen + k] = np.log(whole[seen] / context[seen])
+        context = whole
     return score
 
 
@@ -93,11 +108,12 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     chunks = Chunks(docs, "id", "text")
 
     def score(rows: pa.StructArray, ngrams: _Ngrams, *totals: Totals) -> pa.Table:
-        sums = np.bincount(ngrams.text, _log_scores(ngrams, totals, backoff), len(rows))
+        text = np.repeat(np.arange(len(rows)), ngrams.counts)
+        sums = np.bincount(text, _log_scores(ngrams, totals, backoff), len(rows))
         return pa.table({"id": member(rows, "id"), "n_words": ngrams.counts, "log_score": sums})
 
     keys = [_Ngrams.words, *[_Ngrams.longer] * (order - 1)]
-    scored = chunks.rounds(lambda rows: _Ngrams(member(rows, "text"), order), keys, score, T.StructType([
+    scored = chunks.rounds(lambda rows: _Ngrams(member(rows, "text")), keys, score, T.StructType([
         docs.schema["id"], T.StructField("n_words", T.LongType()), T.StructField("log_score", T.DoubleType())]))
     return scored.select(F.col("id").alias(id_col), "n_words", "log_score",
                          F.try_divide("log_score", "n_words").alias("mean_log_score"))
