@@ -1,9 +1,8 @@
 """Language identification with a byte convolutional network, trained and applied in numpy.
 
 A text is cut into windows of fixed length.  Filters of several widths slide over a window's bytes,
-each filter's largest response is kept, and a softmax over the languages follows.  As the input is
-one byte per place, a filter is a table of one weight per byte and place, and a response is a sum
-of table entries.  A text's languages are the mean over its windows, weighted by their bytes.
+each filter's largest response is kept, and a softmax over the languages follows.  A text's
+languages are the mean over its windows, weighted by their bytes.
 """
 
 from __future__ import annotations
@@ -16,51 +15,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from classkit.llm.words import joined
+from classkit.llm.byte_filters import Adam, ByteFilters, batches, windows
+from classkit.llm.samples import hashed_sample
+from classkit.llm.words import member, slices
 from classkit.sources.tables import read_table
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8  # per width
-TRAINING_ROWS = 2000  # labelled rows that a model is fitted on, at most
-TRAINING_CHARS = 600  # characters of each that are read, from a place that its hash picks
-EPOCHS = 12
+TRAINING_ROWS = 500  # labelled texts of each language that a model is fitted on, at most
+STEPS = 1200  # of training, on a batch of windows each
 _BATCH = 128
 _RATE = 0.02
 UNDETERMINED = "und"
 
 
 @dataclass
-class ByteNet:
-    """``tables[w][place, byte, filter]`` for each width, and the softmax layer's weights."""
-
+class LanguageNet:
     languages: list[str]
-    tables: list[np.ndarray]
+    filters: ByteFilters
     weights: np.ndarray
     bias: np.ndarray
 
-    def features(self, x: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The largest response of each filter in each window, and its place."""
-        largest, places = [], []
-        for table in self.tables:
-            n = x.shape[1] - len(table) + 1
-            response = table[0][x[:, :n]]
-            for place in range(1, len(table)):
-                response += table[place][x[:, place:place + n]]
-            places.append(response.argmax(axis=1))
-            largest.append(np.take_along_axis(response, places[-1][:, None], axis=1)[:, 0])
-        return np.maximum(np.concatenate(largest, axis=1), 0), places
-
-    def scores(self, x: np.ndarray) -> np.ndarray:
-        """Probability of each language per window."""
-        largest = []
-        for table in self.tables:
-            n = x.shape[1] - len(table) + 1
-            response = table[0].take(x[:, :n], axis=0)
-            for place in range(1, len(table)):
-                response += table[place].take(x[:, place:place + n], axis=0)
-            largest.append(response.max(axis=1))
-        return _softmax(np.maximum(np.concatenate(largest, axis=1), 0) @ self.weights + self.bias)
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """Probability of each language for each text."""
+        x, text, size = windows(texts, WINDOW)
+        total = np.zeros((len(texts), len(self.languages)))
+        for i in range(0, len(x), 256):
+            found = _softmax(self.filters.pooled(x[i:i + 256]) @ self.weights + self.bias)
+            np.add.at(total, text[i:i + 256], found * size[i:i + 256, None])
+        return total / np.bincount(text, size, len(texts))[:, None]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -68,61 +52,34 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of all texts, the text of each, and its bytes; the last of a text is filled up with line feeds."""
-    data, ends = joined(texts)
-    starts = np.r_[0, ends[:-1]]
-    counts = -(-(ends - starts) // WINDOW)
-    text = np.repeat(np.arange(len(ends)), counts)
-    begin = starts[text] + WINDOW * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
-    size = np.minimum(ends[text] - begin, WINDOW)
-    at = begin[:, None] + np.arange(WINDOW)
-    return np.where(np.arange(WINDOW) < size[:, None], data[np.minimum(at, len(data) - 1)], np.uint8(0x0A)), text, size
-
-
-def train(texts: list[str], languages: list[str], seed: int = 5) -> ByteNet:
-    """Fit a network by Adam on the windows of labelled texts."""
+def train(texts: list[str], languages: list[str], seed: int = 5) -> LanguageNet:
+    """Fit a network on the windows of labelled texts."""
     rng, names = np.random.default_rng(seed), sorted(set(languages))
-    x, text, _ = windows(pa.array(texts))
+    x, text, _ = windows(pa.array(texts), WINDOW)
     y = np.array([names.index(v) for v in languages])[text]
-    net = ByteNet(names, [rng.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS],
-                  rng.normal(0, 0.3, (FILTERS * len(WIDTHS), len(names))).astype(np.float32), np.zeros(len(names), np.float32))
-    values = [*net.tables, net.weights, net.bias]
-    means, squares, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-    for _ in range(EPOCHS):
-        order = rng.permutation(len(x))
-        for rows in (order[i:i + _BATCH] for i in range(0, len(x), _BATCH)):
-            features, places = net.features(x[rows])
-            error = _softmax(features @ net.weights + net.bias)
-            error[np.arange(len(rows)), y[rows]] -= 1
-            error /= len(rows)
-            back = (error @ net.weights.T) * (features > 0)
-            slopes = []
-            for i, table in enumerate(net.tables):
-                slope = np.zeros_like(table)
-                for place in range(len(table)):
-                    byte = np.take_along_axis(x[rows], places[i] + place, axis=1)
-                    np.add.at(slope[place], (byte, np.arange(FILTERS)), back[:, i * FILTERS:(i + 1) * FILTERS])
-                slopes.append(slope)
-            step += 1
-            for v, m, s, g in zip(values, means, squares, [*slopes, features.T @ error, error.sum(axis=0)]):
-                m += 0.1 * (g - m)
-                s += 0.001 * (g * g - s)
-                v -= _RATE * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
+    filters = ByteFilters.random(rng, WIDTHS, FILTERS)
+    net = LanguageNet(names, filters, rng.normal(0, 0.3, (FILTERS * len(WIDTHS), len(names))).astype(np.float32),
+                      np.zeros(len(names), np.float32))
+    adam = Adam([*filters.tables, net.weights, net.bias], _RATE)
+    for rows in batches(rng, len(x), _BATCH, STEPS):
+        features, places = filters.pooled_at(x[rows])
+        error = _softmax(features @ net.weights + net.bias)
+        error[np.arange(len(rows)), y[rows]] -= 1
+        error /= len(rows)
+        back = (error @ net.weights.T) * (features > 0)
+        adam.step([*filters.slopes(x[rows], places, back), features.T @ error, error.sum(axis=0)])
     return net
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", *,
-                  rows: int = TRAINING_ROWS) -> ByteNet | None:
-    """A network fitted on at most ``rows`` labelled texts, picked by the hash of their id; None without any.
+                  rows: int = TRAINING_ROWS) -> LanguageNet | None:
+    """A network fitted on at most ``rows`` whole texts of each language, picked by the hash of their id; None without any.
 
     Rows with a null language or without a letter are left out.
     """
     labelled = labelled.where(F.col(lang_col).isNotNull() & has_letter(text_col)).select(
-        F.xxhash64(id_col).alias("at"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    room = F.greatest(F.length("text") - TRAINING_CHARS, F.lit(1))
-    part = F.substring("text", (F.pmod("at", room) + 1).cast("int"), F.lit(TRAINING_CHARS)).alias("text")
-    sample = labelled.select("at", part, "lang").orderBy("at", "lang", "text").limit(rows).collect()
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    sample = hashed_sample(labelled, "id", "lang", rows).collect()
     return train([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
 
 
@@ -130,7 +87,7 @@ def has_letter(text_col: str) -> Column:
     return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
 
 
-def identify(docs: DataFrame, net: ByteNet | None, text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, net: LanguageNet | None, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, a language of the network, and ``score``, its probability over the whole text.
 
     Texts that are null or have no letter, and all texts without a network, are ``und`` with score 0.
@@ -141,17 +98,13 @@ def identify(docs: DataFrame, net: ByteNet | None, text_col: str = "text") -> Da
 
     def predict(batches):
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                rows = batch.slice(at, 200)
-                total = np.zeros((len(rows), len(net.languages) if net else 1))
-                x, text, size = windows(rows["row"].field(rows["row"].type.get_field_index(text_col)))
-                for i in range(0, len(x) if net else 0, 256):
-                    np.add.at(total, text[i:i + 256], net.scores(x[i:i + 256]) * size[i:i + 256, None])
-                total /= np.bincount(text, size, len(rows))[:, None]
-                best, known = total.argmax(axis=1), np.asarray(rows["letter"]) & (net is not None)
-                lang = [net.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
+            texts, letter = member(batch["row"], text_col), np.asarray(batch["letter"])
+            for part in slices(texts):
+                known = letter[part] & (net is not None)
+                found = net.scores(texts[part]) if net else np.zeros((len(known), 1))
+                lang = [net.languages[b] if k else UNDETERMINED for b, k in zip(found.argmax(axis=1), known)]
                 yield pa.RecordBatch.from_arrays(
-                    [rows["row"], pa.array(lang, pa.string()), pa.array(np.where(known, np.minimum(total.max(axis=1), 1), 0.0))],
+                    [batch["row"][part], pa.array(lang, pa.string()), pa.array(np.where(known, np.minimum(found.max(axis=1), 1), 0.0))],
                     names=["row", *names])
 
     rows = docs.select(F.struct("*").alias("row"), has_letter(text_col).alias("letter"))
