@@ -31,24 +31,31 @@ CHUNK_BYTES = 4 << 20
 RANGE_BITS = 6  # a report is cut into 64 ranges
 SUMMED = 256  # reports on one range that a task adds up, at most
 _REPORT = "part long, owner int, keys binary, counts binary"
-_ANSWER = "part long, owner int, marks binary, totals binary"
+_ANSWER = "part long, owner int, marks binary, totals binary, first binary"
 
 
 class Totals:
-    """How often the reported keys occur in the corpus, for those that occur often enough."""
+    """How often the reported keys occur in the corpus, for those that occur often enough.
 
-    def __init__(self, keys: np.ndarray, totals: np.ndarray):
-        self._keys, self._totals = keys, totals.astype(np.int64)
+    ``first`` marks the keys that this chunk, of all that hold them, is the first to have reported.
+    """
+
+    def __init__(self, keys: np.ndarray, totals: np.ndarray, first: np.ndarray | None = None):
+        self.keys, self.totals = keys, totals.astype(np.int64)
+        self.first = np.ones(len(keys), bool) if first is None else first
+
+    def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of the sorted ``keys`` would stand among the totals, and whether it does."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return at, self.keys[at] == keys
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The total of each key; 1 for keys that are too rare or were not reported."""
-        if not len(self._keys):
-            return np.ones(len(keys), np.int64)
-        order = np.argsort(keys)  # a search for sorted keys is several times as fast
-        keys = keys[order]
-        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-        out = np.empty(len(keys), np.int64)
-        out[order] = np.where(self._keys[at] == keys, self._totals[at], 1)
+        order, out = np.argsort(keys), np.ones(len(keys), np.int64)  # a search for sorted keys is several times as fast
+        at, known = self.places(keys[order])
+        out[order[known]] = self.totals[at[known]]
         return out
 
 
@@ -107,23 +114,34 @@ def _added_up(reports: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _answers(reports: pa.Table, totals: Totals, least: int) -> pa.Table:
-    """For each report, a mark for each of its keys that tells whether it occurs often enough, and those keys' totals."""
-    found = [totals.of(_unpacked_keys(x)) for x in reports["keys"].to_pylist()]
-    return pa.table({
-        "part": column(reports, "part"), "owner": column(reports, "owner"),
-        "marks": pa.array([np.packbits(t >= least).tobytes() for t in found], pa.binary()),
-        "totals": pa.array([_packed(t[t >= least].astype(np.uint64)) for t in found], pa.binary()),
-    })
+    """For each report, a mark for each of its keys that tells whether it occurs often enough, and for those keys their totals
+    and whether the report is the first with it."""
+    answers: list[tuple] = [()] * reports.num_rows
+    free = totals.first.copy()
+    for i in np.argsort(np.asarray(reports["owner"]), kind="stable").tolist():
+        at, known = totals.places(_unpacked_keys(reports["keys"][i].as_py()))
+        known &= totals.totals[at] >= least if len(totals.keys) else False
+        at = at[known]
+        answers[i] = np.packbits(known).tobytes(), _packed(totals.totals[at].astype(np.uint64)), np.packbits(free[at]).tobytes()
+        free[at] = False
+    columns = zip(*answers) if answers else [[]] * 3
+    return pa.table([column(reports, "part"), column(reports, "owner"), *(pa.array(x, pa.binary()) for x in columns)],
+                    names=["part", "owner", "marks", "totals", "first"])
+
+
+def _bits(raw: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(raw, np.uint8), count=count).view(bool)
 
 
 def _answered(sent: np.ndarray, answer: pa.Table, bits: int) -> Totals:
     """The totals of the distinct sorted keys ``sent``, from the answer to their report."""
-    found = sorted(zip(*(answer[c].to_pylist() for c in ("part", "marks", "totals"))))
-    keys, totals = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-    for (_, run), (_, marks, total) in zip(_runs(sent, bits), found, strict=True):
-        keys.append(run[np.unpackbits(np.frombuffer(marks, np.uint8), count=len(run)).view(bool)])
+    found = sorted(zip(*(answer[c].to_pylist() for c in ("part", "marks", "totals", "first"))))
+    keys, totals, firsts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+    for (_, run), (_, marks, total, first) in zip(_runs(sent, bits), found, strict=True):
+        keys.append(run[_bits(marks, len(run))])
         totals.append(_unpacked(total))
-    return Totals(np.concatenate(keys), np.concatenate(totals))
+        firsts.append(_bits(first, len(keys[-1])))
+    return Totals(np.concatenate(keys), np.concatenate(totals), np.concatenate(firsts))
 
 
 class Chunks:
@@ -154,7 +172,7 @@ class Chunks:
 
         teams = reports.withColumn("team", F.shiftright("owner", self.bits)).groupBy("part", "team")
         above = self.answers(teams.applyInArrow(add_up, _REPORT), least, (owners >> self.bits) + 1, level + 1)
-        above = above.select(F.shiftright("part", self.bits).alias("range"), "owner", F.col("part"), "marks", "totals")
+        above = above.select(F.shiftright("part", self.bits).alias("range"), "owner", "part", "marks", "totals", "first")
         return teams.cogroup(above.groupBy("range", "owner")).applyInArrow(pass_on, _ANSWER)
 
     def rounds(self, view: Callable[[pa.StructArray], Any], keys: Sequence[Callable[..., np.ndarray]],

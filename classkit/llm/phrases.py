@@ -65,13 +65,20 @@ class _Phrases:
             self._known[length] = starts[totals[min(length - 1, _IN_TURN)].of(self.keys(starts, length)) >= self.least]
         return self._known[length]
 
+    def named(self, length: int, totals: tuple[Totals, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """One start of each frequent phrase that no earlier chunk holds, and how often the phrase occurs in the corpus."""
+        starts, found = self.frequent(length, totals), totals[min(length - 1, _IN_TURN)]
+        keys, at = np.unique(self.keys(starts, length), return_index=True)
+        place, _ = found.places(keys)
+        return starts[at[found.first[place]]], found.totals[place[found.first[place]]]
+
 
 def phrase_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", *, least: int = LEAST,
                   longest: int = LONGEST) -> DataFrame:
     """(lang, phrase, words, n) of every phrase of up to ``longest`` words that occurs ``least`` times or more in its language.
 
-    ``phrase`` is its words in lower case (A-Z) joined by one space, ``words`` their number.  The row with a
-    null phrase counts all words of the language.  Null texts have no words; a null language is ``und``.
+    ``phrase`` is its words in lower case (A-Z) joined by one space, ``words`` their number.  Rows with a null
+    phrase add up to all words of the language.  Null texts have no words; a null language is ``und``.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(lang_col, F.lit(_UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
 
@@ -82,9 +89,8 @@ def phrase_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         found = [(lang, None, 0, n) for lang, n in zip(p.langs, np.bincount(p.lang, minlength=len(p.langs)).tolist()) if n]
         raw, starts, ends = p.words.data.tobytes(), p.words.starts, p.words.ends
         for length in range(1, longest + 1):
-            at = p.frequent(length, totals)
-            _, first, n = np.unique(p.keys(at, length), return_index=True, return_counts=True)
-            for i, times in zip(at[first].tolist(), n.tolist()):
+            found_at, n = p.named(length, totals)
+            for i, times in zip(found_at.tolist(), n.tolist()):
                 words = [raw[a:b] for a, b in zip(starts[i:i + length].tolist(), ends[i:i + length].tolist())]
                 found.append((p.langs[p.lang[i]], b" ".join(words).lower().decode(), length, times))
         return pa.table([pa.array(x, kind) for x, kind in zip(zip(*found), (pa.string(), pa.string(), pa.int32(), pa.int64()))]
@@ -92,11 +98,9 @@ def phrase_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     in_turn = [keys(range(k, k + 1)) for k in range(1, min(longest, _IN_TURN) + 1)]
     at_once = [keys(range(_IN_TURN + 1, longest + 1))] if longest > _IN_TURN else []
-    counted = Chunks(docs, "id", "text").rounds(lambda rows: _Phrases(rows, least), in_turn + at_once, count, T.StructType([
+    return Chunks(docs, "id", "text").rounds(lambda rows: _Phrases(rows, least), in_turn + at_once, count, T.StructType([
         T.StructField("lang", T.StringType()), T.StructField("phrase", T.StringType()), T.StructField("words", T.IntegerType()),
         T.StructField("n", T.LongType())]), least=least)
-    totals = counted.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("n").alias("n"))
-    return totals.where((F.col("n") >= least) | F.col("phrase").isNull())
 
 
 def _words(first: str, last: str) -> Column:
@@ -115,7 +119,7 @@ def collocations(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     table gives an empty result.
     """
     counts = stored(phrase_counts(docs, id_col, text_col, lang_col, least=least, longest=longest), "phrase-counts")
-    phrases, n_words = counts.where("phrase is not null"), counts.where("phrase is null").select("lang", F.col("n"))
+    phrases, n_words = counts.where("phrase is not null"), counts.where("phrase is null").groupBy("lang").agg(F.sum("n").alias("n"))
     longer = phrases.where("words > 2").select("lang", "n", F.explode(F.array(_words("1", "words - 1"), _words("2", "words"))).alias("phrase"))
     most = longer.groupBy("lang", "phrase").agg(F.max("n").alias("most"))
     several = phrases.where("words > 1").withColumnRenamed("n", "a").join(most.hint("merge"), ["lang", "phrase"], "left")
