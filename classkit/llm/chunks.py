@@ -10,7 +10,7 @@ When there are more chunks than one task can add up, teams of chunks are added u
 sums are exchanged over finer ranges in the same way.
 
 Runs of sorted keys travel as differences, and all numbers byte by byte: first the lowest byte of
-each, then the next.  High bytes are then long runs of zeros, which the shuffle's compression removes.
+each, then the next.  High bytes are then long runs of zeros, which compression removes.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,12 +75,12 @@ def _runs(keys: np.ndarray, bits: int) -> list[tuple[int, np.ndarray]]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """The lowest bytes of all values, then the next ones, and so on."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The lowest bytes of all values, then the next ones, and so on, compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _unpacked(raw: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _unpacked_keys(raw: bytes) -> np.ndarray:
@@ -133,15 +134,16 @@ def _bits(raw: bytes, count: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(raw, np.uint8), count=count).view(bool)
 
 
-def _answered(sent: np.ndarray, answer: pa.Table, bits: int) -> Totals:
-    """The totals of the distinct sorted keys ``sent``, from the answer to their report."""
-    found = sorted(zip(*(answer[c].to_pylist() for c in ("part", "marks", "totals", "first"))))
-    keys, totals, firsts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
-    for (_, run), (_, marks, total, first) in zip(_runs(sent, bits), found, strict=True):
-        keys.append(run[_bits(marks, len(run))])
-        totals.append(_unpacked(total))
-        firsts.append(_bits(first, len(keys[-1])))
-    return Totals(np.concatenate(keys), np.concatenate(totals), np.concatenate(firsts))
+def _answered(sent: np.ndarray, answer: pa.Table, bits: int, least: int) -> Totals:
+    """The totals of the distinct sorted keys ``sent``, from the answer to their report; ``least`` each if it has marks alone."""
+    answer = answer.sort_by("part").to_pydict()
+    runs = [run for _, run in _runs(sent, bits)]
+    keys = [np.zeros(0, np.uint64), *(run[_bits(marks, len(run))] for run, marks in zip(runs, answer["marks"], strict=True))]
+    if "totals" not in answer:
+        return Totals(np.concatenate(keys), np.full(sum(map(len, keys)), least))
+    totals = [np.zeros(0, np.uint64), *map(_unpacked, answer["totals"])]
+    first = [np.zeros(0, bool), *(_bits(x, len(k)) for x, k in zip(answer["first"], keys[1:]))]
+    return Totals(np.concatenate(keys), np.concatenate(totals), np.concatenate(first))
 
 
 class Chunks:
@@ -168,7 +170,7 @@ class Chunks:
             return _report(*_added_up(table), table["team"][0].as_py(), bits)
 
         def pass_on(table: pa.Table, answer: pa.Table) -> pa.Table:
-            return _answers(table, _answered(_added_up(table)[0], answer, bits), least)
+            return _answers(table, _answered(_added_up(table)[0], answer, bits, least), least)
 
         teams = reports.withColumn("team", F.shiftright("owner", self.bits)).groupBy("part", "team")
         above = self.answers(teams.applyInArrow(add_up, _REPORT), least, (owners >> self.bits) + 1, level + 1)
@@ -180,9 +182,10 @@ class Chunks:
         """Run ``work(rows, view(rows), *totals)`` on each chunk, with the corpus totals of the keys of each round.
 
         ``keys[r](view(rows), *totals)`` gives the keys of a chunk in round r, with repeats, from the
-        totals of the rounds before.  So a later round can leave out what an earlier one has ruled out.
-        Totals below ``least`` are not told.  Keys are made anew in every round and so need not come
-        back: an answer has one bit for each.
+        ``keys[r](view(rows), *totals)`` gives the keys of a chunk in round r, with repeats.  It can leave out
+        what earlier rounds have ruled out: it is told which of their keys reach ``least``, with that as their
+        total.  ``work`` gets the totals themselves, from ``least`` on.  Keys are made anew in every round
+        and so need not come back: an answer has one bit for each.
         """
         bits = self.bits
 
@@ -191,7 +194,7 @@ class Chunks:
             seen = view(rows)
             for r in range(until):
                 mine = answer.filter(pc.equal(answer["round"], r))
-                totals.append(_answered(_distinct(keys[r](seen, *totals))[0], mine, bits))
+                totals.append(_answered(_distinct(keys[r](seen, *totals))[0], mine, bits, least))
             return rows, seen, totals
 
         def report(table: pa.Table, answer: pa.Table | None, r: int) -> pa.Table:
@@ -204,7 +207,8 @@ class Chunks:
         chunks = self.frame.groupBy("chunk")
         told = self.answers(chunks.applyInArrow(lambda table: report(table, None, 0), _REPORT), least).withColumn("round", F.lit(0))
         for r in range(1, len(keys)):
-            sent = chunks.cogroup(told.groupBy("owner")).applyInArrow(later(r), _REPORT)
+            marks = told.select("round", "part", "owner", "marks")
+            sent = chunks.cogroup(marks.groupBy("owner")).applyInArrow(later(r), _REPORT)
             told = told.union(self.answers(sent, least).withColumn("round", F.lit(r)))
 
         def finish(table: pa.Table, answer: pa.Table) -> pa.Table:

@@ -22,6 +22,7 @@ from classkit.sources.tables import read_table
 
 ORDER = 3
 BACKOFF = 0.4
+CHUNK_BYTES = 8 << 20  # larger chunks hold fewer distinct n-grams in all
 _ANY_WORD = np.uint64(0x5851F42D4C957F2D)  # key that counts all words
 
 
@@ -105,7 +106,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     other.  An empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    chunks = Chunks(docs, "id", "text")
+    chunks = Chunks(docs, "id", "text", chunk_bytes=CHUNK_BYTES)
 
     def score(rows: pa.StructArray, ngrams: _Ngrams, *totals: Totals) -> pa.Table:
         text = np.repeat(np.arange(len(rows)), ngrams.counts)

@@ -113,7 +113,7 @@ def test_totals_and_keys_keep_their_width():
     counts = np.array([3 * 10**9, 1, 2], np.uint64)
     reports = pa.concat_tables([chunks._report(keys[:n], counts[:n], i, 6) for i, n in enumerate((2, 3))])
     answers = chunks._answers(reports, chunks.Totals(*chunks._added_up(reports)), 2)
-    totals = chunks._answered(keys, answers.slice(1), 6)
+    totals = chunks._answered(keys, answers.slice(1), 6, 2)
     assert totals.first.tolist() == [False, False, True]
     assert totals.of(np.append(keys, np.uint64(6))).tolist() == [6 * 10**9, 2, 2, 1]
 
