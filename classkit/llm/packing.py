@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from classkit.llm.stored import stored
-from classkit.llm.words import TokenMemo, Words
+from classkit.llm.words import TokenMemo, Words, one_of, slices
 from classkit.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE = 4096
 GRAIN = 512
 END_OF_TEXT = 2
+_LETTERS = bytes([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
+_TOGETHER = 200  # words that the tokenizer gets as one text
 QUEUES = 1 << 16  # sources are hashed into so many queues, which bounds what the driver gathers
 SENT_PLACES = 1_000_000  # places of queues in partitions, of 20 bytes each, that are broadcast; more are joined by a shuffle
 
@@ -43,35 +44,41 @@ class WordBpe:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._memo, self._stems = TokenMemo(self._encode_spans), {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._memo = TokenMemo(self._encode_spans, fold_case=True)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text's ids end, from 0."""
         words = Words(texts)
-        ids, lengths = self._memo.ids(words.data, words.starts, words.ends)
-        return ids, np.r_[0, np.cumsum(lengths)][words.first]
+        starts, ends, data = words.starts, words.ends, words.data
+        # A full stop or comma after a letter is a token of its own, and so "word", "word." and "Word," share theirs.
+        apart = (ends - starts > 1) & one_of(data[ends - 1], b".,") & one_of(data[ends - 2], _LETTERS)
+        starts, ends = np.sort(np.r_[starts, ends[apart] - 1]), np.sort(np.r_[ends[apart] - 1, ends])
+        ids, lengths = self._memo.ids(data, starts, ends)
+        return ids, np.r_[0, np.cumsum(lengths)][words.first + np.r_[0, np.cumsum(apart)][words.first]]
 
     def _encode_spans(self, spans: list[bytes]) -> list[bytes]:
-        if len(self._stems) > 400_000:
-            self._stems = {}
-        parts = [_parts(x.decode()) for x in spans]
-        new = list({p for found in parts for p in found} - self._stems.keys())
-        for part, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._stems[part] = np.array(coded.ids, np.int32).tobytes()
-        return [b"".join([self._stems[p] for p in found]) for found in parts]
-
-
-def _parts(word: str) -> list[str]:
-    """The word in lower case, a full stop or comma after a letter apart; the tokenizer would do the same.
+        """The ids of each word.  Words of letters alone go to the tokenizer many at a time and are cut where a word ends."""
+        words = [x.decode() for x in spans]
+        plain = [i for i, w in enumerate(words) if w.isalpha()]
+        groups = [plain[i:i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
+        found = self._ids([" ".join([words[i] for i in group]) for group in groups])
+        out: list[bytes | None] = [None] * len(words)
+        for group, ids in zip(groups, found):
+            cuts = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(cuts) == len(group):  # else a letter has become two, of which one is a sign
+                raw, cuts = ids.tobytes(), (4 * cuts).tolist()
+                for i, a, b in zip(group, [0, *cuts], cuts):
+                    out[i] = raw[a:b]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(rest, self._ids([words[i] for i in rest])):
+            out[i] = ids.tobytes()
+        return out
 
-    Left as it is: a word with a capital sigma, whose lower case depends on its place, and one that
-    the tokenizer would compose or reorder once more after its case is folded.
-    """
-    composed = normalize("NFC", word)
-    lower = composed.lower()
-    if "Σ" in composed or not is_normalized("NFC", lower):
-        return [word]
-    return [lower[:-1], lower[-1]] if lower[-1] in ".," and lower[-2:-1].isalpha() else [lower]
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.int32) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=2)
@@ -109,18 +116,19 @@ def _tokens(docs: DataFrame, tokenizer: str, end_of_text: int) -> DataFrame:
     def encode(batches):
         part, sent = TaskContext.get().partitionId(), {}
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.slice(at, 500)
+            for cut in slices(batch["text"]):
+                rows = batch.slice(cut.start, cut.stop - cut.start)
                 ids, ends = _encoder(tokenizer).encode(rows["text"])
-                coded = [np.append(ids[a:b], end_of_text).astype(np.uint32) for a, b in zip(ends, ends[1:])]
-                starts = []
-                for queue, tokens in zip(rows["queue"].to_pylist(), coded):
+                ids = np.insert(ids, ends[1:], end_of_text).astype(np.uint32)
+                ends = ends + np.arange(len(ends))
+                lengths, starts = np.diff(ends), []
+                for queue, n in zip(rows["queue"].to_pylist(), lengths.tolist()):
                     starts.append(sent.get(queue, 0))
-                    sent[queue] = starts[-1] + len(tokens)
+                    sent[queue] = starts[-1] + n
+                coded = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
                     [rows["id"], rows["queue"], rows["share"], pa.array([part] * len(rows), pa.int32()),
-                     pa.array(starts, pa.int64()), pa.array([x.tobytes() for x in coded], pa.binary()),
-                     pa.array([len(x) for x in coded], pa.int64())],
+                     pa.array(starts, pa.int64()), coded.cast(pa.binary()), pa.array(lengths)],
                     names=["id", "queue", "share", "part", "start", "ids", "doc_tokens"])
 
     return docs.mapInArrow(encode, T.StructType([

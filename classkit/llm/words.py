@@ -79,25 +79,45 @@ class TokenMemo:
     """Token ids of text spans, each distinct span being encoded once while it is remembered.
 
     ``encode`` takes distinct spans as bytes and returns each one's ids as the bytes of an int32 array.
+    With ``fold_case`` spans that differ in the case of A-Z alone count as one.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 500_000):
-        self._encode, self._limit, self._known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], limit: int = 500_000, fold_case: bool = False):
+        self._encode, self._limit, self._codes = encode, limit, _FOLDED if fold_case else _CODES
+        self._forget()
+
+    def _forget(self) -> None:
+        self._keys, self._starts, self._lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._flat = np.zeros(0, np.int32)
+
+    def _learn(self, keys: np.ndarray, spans: list[bytes]) -> None:
+        found = self._encode(spans)
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = len(self._flat) + np.cumsum(lengths) - lengths
+        self._flat = np.concatenate([self._flat, np.frombuffer(b"".join(found), np.int32)])
+        self._keys, self._starts, self._lengths = (
+            np.concatenate(x) for x in zip((self._keys, self._starts, self._lengths), (keys, starts, lengths)))
+        order = np.argsort(self._keys)
+        self._keys, self._starts, self._lengths = self._keys[order], self._starts[order], self._lengths[order]
 
     def ids(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all spans one after another, and how many each span has."""
-        keys, first, place = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        if len(self._known) > self._limit:
-            self._known = {}
-        new = [i for i, k in enumerate(keys) if k not in self._known]
-        at, raw = first[new], data.tobytes()
-        spans = [raw[s:e] for s, e in zip(starts[at].tolist(), ends[at].tolist())]
-        self._known.update(zip([keys[i] for i in new], self._encode(spans)))
-        found = [self._known[k] for k in keys]
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        flat = np.frombuffer(b"".join(found), np.int32)
-        return spread(flat, (np.cumsum(lengths) - lengths)[place], lengths[place]), lengths[place]
+        hashes = span_hashes(data, starts, ends, self._codes)
+        order = np.argsort(hashes)
+        new = np.r_[True, hashes[order][1:] != hashes[order][:-1]][:len(order)]
+        first = order[new]
+        keys = hashes[first]
+        if len(self._keys) > self._limit:
+            self._forget()
+        at = np.minimum(np.searchsorted(self._keys, keys), max(len(self._keys) - 1, 0))
+        unknown = self._keys[at] != keys if len(self._keys) else np.ones(len(keys), bool)
+        if unknown.any():
+            raw, at = data.tobytes(), first[unknown]
+            self._learn(keys[unknown], [raw[s:e] for s, e in zip(starts[at].tolist(), ends[at].tolist())])
+        place = np.empty(len(order), np.int64)
+        place[order] = np.searchsorted(self._keys, keys)[np.cumsum(new) - 1]
+        lengths = self._lengths[place]
+        return spread(self._flat, self._starts[place], lengths), lengths
 
 
 class Words:
