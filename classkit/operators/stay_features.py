@@ -66,8 +66,7 @@ class StayFeatures:
         self.model.write().overwrite().save(path)
 
 
-def fit_stay_features(prepared: DataFrame, keep_unseen: bool = False, seed: int = presets.EMBED_SEED,
-                      num_partitions: int = presets.EMBED_PARTITIONS) -> StayFeatures:
+def fit_stay_features(prepared: DataFrame, keep_unseen: bool = False, seed: int = presets.EMBED_SEED) -> StayFeatures:
     """Fit encoders and code embeddings on ``prepared`` rows.
 
     An indicator above all fitted ones sets no slot, like the largest fitted one; with
@@ -89,7 +88,7 @@ def fit_stay_features(prepared: DataFrame, keep_unseen: bool = False, seed: int
     widths = {m: s - 1 for m, s in zip(presets.MEASUREMENTS, bin_encoder.categorySizes)}
     extra = 1 if keep_unseen else 0
     widths.update({i: s - 1 + extra for i, s in zip(presets.INDICATORS, indicator_encoder.categorySizes)})
-    w2v = fit_code_models(prepared, seed, num_partitions)
+    w2v = fit_code_models(prepared, seed)
     assembler = VectorAssembler(
         inputCols=[ONE_HOT_OUT[n] for n in presets.ONE_HOT_ORDER] + [EMBED_OUT[c] for c in presets.CODE_LISTS],
         outputCol=FEATURES,
@@ -108,14 +107,13 @@ def _known_indicator(name: str, size: int, keep_unseen: bool) -> str:
     return f"least({name}, {size - 1})"
 
 
-def fit_code_models(prepared: DataFrame, seed: int = presets.EMBED_SEED,
-                    num_partitions: int = presets.EMBED_PARTITIONS) -> dict[str, object]:
+def fit_code_models(prepared: DataFrame, seed: int = presets.EMBED_SEED) -> dict[str, object]:
     """One skip-gram model per code list.  The five fits are independent Spark jobs,
     submitted from concurrent threads so their training tasks run side by side."""
     from classkit.operators.common import concurrent_map
 
     def fit(c: str):
-        return embed.fit_code_vectors(prepared, CODES_OUT[c], EMBED_OUT[c], seed=seed, num_partitions=num_partitions)
+        return embed.fit_code_vectors(prepared, CODES_OUT[c], EMBED_OUT[c], seed=seed)
 
     fitted = concurrent_map(fit, presets.CODE_LISTS, len(presets.CODE_LISTS))
     return dict(zip(presets.CODE_LISTS, fitted))

@@ -56,7 +56,7 @@ EMBED_WINDOW = 5
 EMBED_MAX_ITER = 1
 EMBED_STEP = 0.025
 EMBED_SEED = 1001
-EMBED_PARTITIONS = 1
+EMBED_SHARDS = 8  # parts of the stays that are trained on side by side; the vectors depend on it
 
 STAY_REG_GRID = [1.0, 0.1, 0.01]
 STAY_FOLDS = 5

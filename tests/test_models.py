@@ -168,3 +168,24 @@ def test_fit_on_train_widens_each_indicator_block_by_one(spark, sf0001):
         assert widths[i] == largest[i] + 1
     for m, edges in presets.MEASUREMENT_EDGES.items():
         assert widths[m] == len(edges)
+
+
+def test_shards_agree_once_they_are_turned():
+    """Three turned copies of the same vectors, one without some codes."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(200, 10))
+    counts = [rng.integers(1, 9, 200).astype(float) for _ in range(3)]
+    counts[2][:50] = 0
+    turned = [vectors @ np.linalg.qr(rng.normal(size=(10, 10)))[0] for _ in range(2)]
+    turned.append(np.where(counts[2][:, None] > 0, vectors @ np.linalg.qr(rng.normal(size=(10, 10)))[0], 0))
+    assert np.allclose(embed.average_aligned(turned, counts), turned[0])
+
+
+def test_code_vectors_train_in_several_tasks_and_do_not_depend_on_partitions(spark, code_frame):
+    col = sf.CODES_OUT["diag_sec"]
+    tables = []
+    for n in (1, 7):
+        model = embed.fit_code_vectors(code_frame.select("stay_id", col).repartition(n), col, "emb", shards=3)
+        tables.append({r["code"]: r["vector"] for r in embed.vectors_table(model, "x").collect()})
+    assert tables[0] == tables[1]
+    assert model.getOutputCol() == "emb"
