@@ -101,7 +101,7 @@ def accuracy_and_auc(df: DataFrame, score: str, label: str, threshold: float = 0
                       F.round("auc", digits).alias("auc"))
 
 
-def _bucket_of(value, edges, stride: int):
+def bucket_of(value, edges, stride: int):
     """Number of sorted ``edges`` that are <= ``value``, by a two-level search.
 
     The first pass counts every ``stride``-th edge (coarse), the second scans
@@ -139,7 +139,7 @@ def binned_area_under_roc(df: DataFrame, score: str, label: str, by: list[str] |
     )
     stride = max(1, int(bins ** 0.5))
     # One row of at most ``bins`` thresholds per group: a bounded table joined on the group key.
-    bucketed = per_score.join(edges, group, "inner").withColumn("_b", _bucket_of(F.col("_s"), F.col("_edges"), stride))
+    bucketed = per_score.join(edges, group, "inner").withColumn("_b", bucket_of(F.col("_s"), F.col("_edges"), stride))
     counted = bucketed.groupBy(*group, "_b").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
     out = _auc_from_counts(counted, group, "_b")
     return out.select(*keys, (F.col("positives") + F.col("negatives")).alias("n"), "auc")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classkit import presets
+from classkit.operators import calibration
 from classkit.operators import labels as label_ops
 from classkit.operators import metrics
 from classkit.operators import scores as score_ops
@@ -82,3 +83,8 @@ def compare_mail_runs(spark: SparkSession, folder: str) -> DataFrame:
     cases = {"both_right": a & b, "only_a_right": a & ~b, "only_b_right": ~a & b, "both_wrong": ~a & ~b}
     return pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
         F.sum("n").alias("mails"), *[F.sum(F.when(case, F.col("n")).otherwise(0)).alias(name) for name, case in cases.items()])
+
+
+def calibrate_mail_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored mail run and distinct margin, the probability that such a mail is spam."""
+    return calibration.isotonic_probabilities(_mail_outcomes(spark, folder), "margin", "label", "run_id")

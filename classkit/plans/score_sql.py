@@ -105,3 +105,17 @@ SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS mails,
        count(*) FILTER (b.ok AND NOT a.ok) AS only_b_right, count(*) FILTER (NOT a.ok AND NOT b.ok) AS both_wrong
 FROM judged a JOIN judged b ON a.mail_id = b.mail_id AND a.run_id < b.run_id GROUP BY ALL
 """
+
+# The fit at a margin is the largest, over all starts up to it, of the smallest share of spam of any stretch
+# from that start that reaches it.
+CALIBRATED_MAIL_SCORES_SQL = with_ctes(VALID_LABELS_CTE, MAIL_OUTCOMES_CTE) + """,
+steps AS (SELECT run_id, margin, pos + neg AS mails, pos AS spam, row_number() OVER (PARTITION BY run_id ORDER BY margin) AS i FROM per),
+stretches AS (
+  SELECT a.run_id, a.i, b.i AS k,
+         sum(b.spam) OVER reach / sum(b.mails) OVER reach AS share
+  FROM steps a JOIN steps b ON a.run_id = b.run_id AND a.i <= b.i WINDOW reach AS (PARTITION BY a.run_id, a.i ORDER BY b.i)),
+lowest AS (SELECT run_id, k, min(share) OVER (PARTITION BY run_id, i ORDER BY k DESC) AS share FROM stretches)
+SELECT t.run_id, t.margin + 0.0 AS margin, CAST(any_value(mails) AS BIGINT) AS mails, CAST(any_value(spam) AS BIGINT) AS spam,
+       max(lowest.share) AS probability
+FROM steps t JOIN lowest ON t.run_id = lowest.run_id AND t.i = lowest.k GROUP BY t.run_id, t.margin
+"""

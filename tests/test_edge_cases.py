@@ -247,13 +247,13 @@ def test_inferred_code_lists_stay_text(spark, scratch_dir):
 def test_two_level_bucket_search_matches_a_full_count(spark):
     import random
 
-    from classkit.operators.metrics import _bucket_of
+    from classkit.operators.metrics import bucket_of
 
     rng = random.Random(7)
     edges = sorted({round(rng.uniform(-5, 5), 2) for _ in range(300)})
     values = [round(rng.uniform(-6, 6), 2) for _ in range(500)] + edges[:20]
     df = spark.createDataFrame([(v, edges) for v in values], "v double, edges array<double>")
-    got = [r[0] for r in df.select(_bucket_of(F.col("v"), F.col("edges"), 17)).collect()]
+    got = [r[0] for r in df.select(bucket_of(F.col("v"), F.col("edges"), 17)).collect()]
     assert got == [sum(1 for e in edges if e <= v) for v in values]
 
 

@@ -18,6 +18,7 @@ CASES = [
     (q.confusion_matrix_square, sql.CONFUSION_MATRIX_SQUARE_SQL),
     (q.unusable_stay_scores, sql.UNUSABLE_STAY_SCORES_SQL),
     (q.compare_mail_runs, sql.COMPARE_MAIL_RUNS_SQL),
+    (q.calibrate_mail_scores, sql.CALIBRATED_MAIL_SCORES_SQL),
 ]
 
 
@@ -40,3 +41,17 @@ def test_square_confusion_sums_to_long_form(spark, sf001):
     long_total = sum(r["n"] for r in q.confusion_matrix(spark, sf001).collect())
     assert sum(r[f"pred_{c}"] for r in square for c in range(4)) == long_total
     assert len(square) % 4 == 0
+
+
+def test_calibration_of_made_up_scores(spark):
+    """Runs with one label, with falling shares, and with -0.0 beside 0.0, cut into few ranges."""
+    from classkit.operators.calibration import isotonic_probabilities
+
+    rows = [("one", float(i), 1) for i in range(5)] + [("falls", float(i), int(i < 50)) for i in range(100)]
+    rows += [("zero", -0.0, 1), ("zero", 0.0, 0), ("zero", 1.0, 1)]
+    found = isotonic_probabilities(spark.createDataFrame(rows, "run_id string, margin double, label int"), "margin", "label", "run_id",
+                                   buckets=9).collect()
+    assert len(found) == 107
+    assert {r.probability for r in found if r.run_id == "one"} == {1.0}
+    assert {r.probability for r in found if r.run_id == "falls"} == {0.5}
+    assert sorted((r.margin, r.mails, r.spam, r.probability) for r in found if r.run_id == "zero") == [(0.0, 2, 1, 0.5), (1.0, 1, 1, 1.0)]
