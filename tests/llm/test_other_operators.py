@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -67,6 +68,26 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert found == {1: text, 2: text, 3: "", 4: "", 5: "<p", 6: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar related-topic'><nav>Home</nav><article><p>{}</p></article><div class='sidebar'>More of it</div></body>",
+    "<body class='has-sidebar'><nav>Home</nav><div class='share-price'><p>{}</p></div></body>",
+    "<body><form id=page><nav>Home</nav><div><p>{}</p></div><footer>the end</footer></form></body>",
+    "<aside><article><p>{}</p></article></aside>",
+    "<div><p>{}</p></div><section class=comments><form><p>" + "so true, thank you all " * 100 + "</p></form></section>"])
+def test_names_that_only_look_like_boxes_hide_nothing(page):
+    """Made-up pages."""
+    text = " ".join(f"w{i}" for i in range(60))
+    assert main_text.main_text(page.format(text), main_text.learn_weights([])) == text
+
+
+@pytest.mark.parametrize("page", ["<div class=x>" * 10_000 + "some text", "<a" * 100_000, "</b>" * 50_000, "<a b=\"'" * 50_000, "<a b =" * 50_000,
+                                  "<!--" * 100_000, "<div><p>" * 20_000 + "</p></div>" * 20_000, "<" * 500_000, "<script>" * 50_000])
+def test_broken_pages_take_time_in_proportion(page):
+    start = time.process_time()
+    main_text.main_text(page, main_text.learn_weights([]))
+    assert time.process_time() - start < 1
+
+
 @pytest.mark.parametrize("before, after", [(300, 25), (5, 300), (30, 30)])
 @pytest.mark.parametrize("box", ["<aside>{}</aside>", "<div class='newsletter'>{}</div>", "<form><ul>{}</ul></form>"])
 def test_a_box_inside_an_article_parts_nothing(before, after, box):

@@ -34,6 +34,16 @@ def test_language_stage_drops_only_texts_without_letters(spark, lang):
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [0, 1]
 
 
+def test_language_stage_names_missing_languages(spark):
+    """Made-up texts in two alphabets, every fifth without a label."""
+    rng = random.Random(1)
+    docs = [row(i, "".join(rng.choices("abc " if i % 2 else "éüö ", k=200)), None if i % 5 == 0 else "xy"[i % 2]) for i in range(200)]
+    table = spark.createDataFrame(docs, SCHEMA)
+    found = corpus_pipeline.known_language(spark, table, "")
+    assert found.columns == table.columns
+    assert {r.doc_id: r.lang for r in found.collect()} == {i: "xy"[i % 2] for i in range(200)}
+
+
 def test_one_row_of_each_group_stays(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     found = corpus_pipeline.one_of_each(spark, docs, "")
