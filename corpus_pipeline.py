@@ -17,12 +17,16 @@ from classkit.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents in which no language can be told; without labels to learn from, those without a letter."""
+    """Drop documents in which no language can be told, and name the language of those that lack a label.
+
+    Without labels to learn from, documents without a letter go and the others stay as they are.
+    """
     net = language_id.fit_languages(docs)
     if net is None:
         return docs.where(language_id.has_letter("text"))
     found = language_id.identify(docs.select(F.struct("*").alias("doc"), "text"), net)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*")
+    known = found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*", "lang_pred")
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
