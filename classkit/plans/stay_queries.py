@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +28,18 @@ def latest(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_stay_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Merge the extracts into the current stay table under ``out_dir`` and return it.
 
-    Each merge writes a further ``merge=<n>`` folder from the last one, so a stop in between leaves the
-    last table as it was, and running again gives the same table.
+    Each merge writes a new folder from the last table, and then names that folder in ``merges``.  A folder
+    that a stopped merge left half written is never named, so running again gives the same table.
     """
     out = out_dir or storage.new_run_dir(spark, "current_stays")
-    stored = storage.read_if_written(spark, out)
-    last = -1 if stored is None else stored.agg(F.max("merge")).first()[0]
-    current = None if stored is None else stored.where(F.col("merge") == last).drop("merge")
-    path = f"{out}/merge={last + 1}"
-    stay_ops.merge_stays(current, raw_stays(spark, folder)).write.mode("overwrite").parquet(path)
-    return stay_ops.current_stays(spark.read.parquet(path))
+    merges = storage.read_if_written(spark, f"{out}/merges")
+    last = merges.orderBy(F.desc("merge")).first() if merges is not None else None
+    current = None if last is None else spark.read.parquet(f"{out}/{last['folder']}")
+    number = 0 if last is None else last["merge"] + 1
+    folder_name = f"table-{number}-{uuid.uuid4().hex}"
+    stay_ops.merge_stays(current, raw_stays(spark, folder)).write.parquet(f"{out}/{folder_name}")
+    spark.createDataFrame([(number, folder_name)], "merge long, folder string").coalesce(1).write.mode("append").parquet(f"{out}/merges")
+    return stay_ops.current_stays(spark.read.parquet(f"{out}/{folder_name}"))
 
 
 def ingest_stay_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

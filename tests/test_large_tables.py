@@ -74,6 +74,7 @@ def test_merging_extracts_in_any_order(spark, sf0001, scratch_dir):
         part.write.parquet(f"{scratch_dir}/{name}/stays.parquet")
     for name in ("b", "a", "a"):
         table = stay_queries.upsert_stay_records(spark, f"{scratch_dir}/{name}", f"{scratch_dir}/current")
+        old.limit(3).write.parquet(f"{scratch_dir}/current/table-9-stopped-before-{name}", mode="ignore")  # as a stopped merge leaves it
     assert sorted(map(str, table.collect())) == merged(extracts)
 
 
