@@ -66,15 +66,17 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> QualityNet:
     return net
 
 
-def fit_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", *,
+def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", *,
                 rows: int = TRAINING_ROWS) -> QualityNet | None:
     """A network fitted on at most ``rows`` texts of each label, 0 and 1, picked by the hash of their id; None without any.
 
-    Rows with any other label or none are left out.  Null texts count as empty ones.
+    ``labels`` holds ids with their labels.  Only the ids picked, no more than twice ``rows``, meet the texts, so no
+    text is shuffled.  Rows with any other label or none are left out.  Null texts count as empty ones.
     """
-    labelled = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
-                                                                  F.col(label_col).cast("int").alias("label"))
-    sample = hashed_sample(labelled, "id", "label", rows).collect()
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    picked = F.broadcast(hashed_sample(known, "id", "label", rows).dropDuplicates(["id"]))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    sample = sorted(texts.join(picked, "id").dropDuplicates(["id"]).select("id", "text", "label").collect())
     return train([r["text"] for r in sample], [r["label"] for r in sample]) if sample else None
 
 
@@ -108,5 +110,5 @@ def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Quality of every document, by a network that never saw the held-out ones."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     labels = read_table(spark, tables, "labels").where(~held_out()).select("doc_id", "quality")
-    net = fit_quality(docs.join(labels, "doc_id"))
+    net = fit_quality(docs, labels)
     return score_quality(docs, net).select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -24,7 +24,7 @@ def test_quality_of_unseen_texts(spark):
     rows = [(i, made_up(rng, i % 3 > 0), int(i % 3 > 0), "old") for i in range(600)]
     rows += [(600, None, 1, "old"), (601, "", None, "old"), (602, "a" * 500_000, 7, "old"), (602, "a" * 500_000, 7, "old")]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    net = quality_net.fit_quality(docs.where("doc_id % 5 > 0"))
+    net = quality_net.fit_quality(docs.drop("quality"), docs.where("doc_id % 5 > 0"))
     scored = quality_net.score_quality(docs, net)
     assert scored.columns == ["doc_id", "text", "quality", "score", "predicted"]
     found = scored.collect()
@@ -52,7 +52,7 @@ def test_a_sign_at_the_end_of_a_long_text_counts():
 
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "a", None, "old")], SCHEMA)
-    assert quality_net.fit_quality(docs) is None
+    assert quality_net.fit_quality(docs, docs) is None
     assert quality_net.score_quality(docs, None).first().score == 0.5
     assert quality_net.score_quality(docs.limit(0), None).collect() == []
 
