@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from classkit.llm import language_id, main_text, quality_rules
-from classkit.llm.neighbours import nearest
+from classkit.llm.neighbours import nearest, search
 from classkit.llm.preferences import format_preferences
 
 
@@ -35,6 +35,29 @@ def test_neighbours_reach_the_recall(spark):
     assert nearest(docs.limit(0), F.lit(True), 5).collect() == []
 
 
+@pytest.mark.parametrize("width, spread, scale", [(64, 0.0, 1.0), (64, 0.7, 1.0), (256, 0.0, 1.0), (32, 0.3, 1e-150), (32, 0.3, 1e100)])
+def test_neighbours_whatever_the_lengths(width, spread, scale):
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((5000, width))
+    vectors *= (rng.lognormal(0, spread, 5000) / np.linalg.norm(vectors, axis=1))[:, None]
+    vectors[7] *= 1000
+    products, ids, hits = vectors[:100] @ vectors.T, np.arange(5000), 0
+    found, compared = search(vectors * scale, ids, vectors[:100] * scale, ids[:100], 20)
+    for q, (at, _) in enumerate(found):
+        products[q, q] = -np.inf
+        assert len(at) == 20 and q not in at
+        hits += len(set(at) & set(np.argsort(-products[q])[:20]))
+    assert hits / 2000 >= 0.9
+    assert compared < 0.8 * 100 * 5000
+
+
+def test_all_answer_if_there_are_few():
+    """Components whose squares are zero in double precision; two rows share the query's id."""
+    vectors = np.array([[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [1.0, 1.0]]) * 1e-200
+    (at, scores), = search(vectors, np.array([1, 2, 3, 1]), vectors[:1], np.array([1]), 20)[0]
+    assert at.tolist() == [1, 2] and scores.tolist() == [0.0, 0.0]
+
+
 def test_a_longer_vector_does_not_displace_the_others(spark):
     rows = [(i, [1.0, float(i)]) for i in range(5)] + [(5, [100.0, 100.0, 100.0])]
     found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id").isin(1, 5), 2).collect()
