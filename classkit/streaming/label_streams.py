@@ -14,7 +14,7 @@ def upsert(lines: DataFrame, out_dir: str, checkpoint: str):
     valid = label_ops.parse_label_lines(lines).where(F.col("valid"))
     per_id = valid.groupBy("mail_id").agg(
         F.min("label").alias("lo"), F.max("label").alias("hi"), F.count(F.lit(1)).alias("lines"))
-    return (per_id.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(f"{out_dir}/labels"))
+    return (per_id.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(f"{out_dir}/labels", ["mail_id"]))
             .option("checkpointLocation", checkpoint))
 
 

@@ -56,7 +56,7 @@ def dedupe_groups(spark: SparkSession, out_dir: str, checkpoint: str):
         f"{out_dir}/unique_paths")
     groups = unique.groupBy("digest").agg(
         F.min(F.struct("modification_time", "path")).alias("first"), F.count(F.lit(1)).alias("copies"))
-    return (groups.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(f"{out_dir}/groups"))
+    return (groups.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(f"{out_dir}/groups", ["digest"]))
             .option("checkpointLocation", checkpoint))
 
 

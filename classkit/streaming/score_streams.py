@@ -27,7 +27,7 @@ def hourly(spark: SparkSession, out_dir: str, checkpoint: str):
     unique = spark.readStream.schema(UNIQUE_SCHEMA).parquet(f"{out_dir}/unique")
     counts = unique.groupBy("run_id", F.window("scored_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"), F.sum((F.col("margin") > 0).cast("long")).alias("spam"))
-    return (counts.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(f"{out_dir}/hourly"))
+    return (counts.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(f"{out_dir}/hourly", ["run_id", "window_start"]))
             .option("checkpointLocation", checkpoint))
 
 

@@ -23,7 +23,7 @@ def upsert(stays: DataFrame, out_dir: str, checkpoint: str):
         F.max(F.struct("extracted_at", "stay_days", "albumin")).alias("latest"),
         F.collect_set("extracted_at").alias("seen"),
     )
-    return (current.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(f"{out_dir}/current"))
+    return (current.writeStream.outputMode("update").foreachBatch(changelog.batch_writer(f"{out_dir}/current", ["stay_id"]))
             .option("checkpointLocation", checkpoint))
 
 

@@ -100,3 +100,21 @@ def test_empty_streams_give_empty_tables(spark, scratch_dir):
     assert q.stream_ingest_stays(spark, live, out_dir=os.path.join(scratch_dir, "a")).count() == 0
     assert q.stream_upsert_labels(spark, live, out_dir=os.path.join(scratch_dir, "b")).count() == 0
     assert q.stream_spam_rate_hourly(spark, live, out_dir=os.path.join(scratch_dir, "c")).count() == 0
+
+
+def test_merged_batches_are_not_read_again(spark, scratch_dir):
+    from classkit.streaming import changelog
+
+    table = os.path.join(scratch_dir, "table")
+    write = changelog.batch_writer(table, ["k"], merge_every=3)
+    want = {}
+    for batch in range(8):
+        rows = [(k, batch * 10 + (k or 0)) for k in (batch % 4, 5, None)]
+        want |= dict(rows)
+        write(spark.createDataFrame(rows, "k int, v int"), batch)
+        if batch in (2, 5):  # a repeated batch writes and merges the same rows again
+            write(spark.createDataFrame(rows, "k int, v int"), batch)
+    # A made-up row among the merged batches shows whether they are read.
+    spark.createDataFrame([(99, 0)], "k int, v int").write.mode("overwrite").parquet(f"{table}/batch=0")
+    rows = changelog.current(spark, table, ["k"]).collect()
+    assert len(rows) == len(want) and {r.k: r.v for r in rows} == want
