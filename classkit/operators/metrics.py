@@ -22,6 +22,14 @@ def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction"
                       F.round(1 - F.col("_acc"), digits).alias("error"))
 
 
+def accuracy_of_counts(counts: DataFrame, digits: int = 6) -> DataFrame:
+    """``accuracy`` of the rows behind the ``label, prediction, n`` of ``confusion_counts``."""
+    right = F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0))
+    share = right / F.sum("n")
+    return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.round(share, digits).alias("accuracy"),
+                      F.round(1 - share, digits).alias("error"))
+
+
 def _negatives_below(per_score: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Add ``_neg_below``: negatives of the same group at strictly lower ``order``.
 

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 ROWS_AT_ONCE = 1024  # rows whose features a task multiplies at once
 MERGING_TASKS = 16   # tasks that add up the sums of the others, so the driver gets no more than these
@@ -94,6 +95,24 @@ def held_out_accuracy(rows: DataFrame, groups: Sequence[tuple[int, Sequence[Plan
     return (right / rows_in).tolist()
 
 
+def predictions(rows: DataFrame, planes: Sequence[Plane], keep: Sequence[str], matrix: Matrix) -> DataFrame:
+    """The ``keep`` columns of ``rows`` and ``prediction``, the number of the plane with the largest margin (ties: the lowest).
+
+    Features exist only while a task multiplies them, so they are neither kept nor handed between processes.
+    """
+    weights = np.array([p.coefficients for p in planes]).T
+    offsets = np.array([p.intercept for p in planes])
+
+    def predict(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                some = batch.slice(start, ROWS_AT_ONCE)
+                best = (matrix(some) @ weights + offsets).argmax(axis=1)
+                yield pa.RecordBatch.from_arrays([*(some[name] for name in keep), pa.array(best.astype(float))], [*keep, "prediction"])
+
+    return rows.mapInArrow(predict, StructType([rows.schema[name] for name in keep]).add("prediction", DoubleType()))
+
+
 def _moments(rows: DataFrame, held_out: list[int], matrix: Matrix | None) -> list[tuple[float, np.ndarray, np.ndarray]]:
     """Row count, means and inverse standard deviations (0 for a constant feature) without each fold."""
     def sums(labels: np.ndarray, folds: np.ndarray, x: np.ndarray) -> np.ndarray:

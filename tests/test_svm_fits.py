@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from classkit.operators import models, svm_fits
+from classkit.operators import metrics, models, svm_fits
 from classkit.operators import stay_features as sf
 from classkit.plans import stay_job
 
@@ -51,3 +51,20 @@ def test_stay_fits_keep_no_feature_vectors(spark, sf0001):
     for a, b in zip(made.models, read.models):
         assert np.allclose(a.coefficients.toArray(), b.coefficients.toArray(), atol=1e-6)
     kept.unpersist()
+
+
+def test_stays_are_scored_without_a_column_of_vectors(spark, sf0001, scratch_dir, monkeypatch):
+    """The job and the scoring of all stays make vectors inside tasks, and predict what the model itself does."""
+    own = sf.StayFeatures.transform
+    monkeypatch.setattr(sf.StayFeatures, "transform", lambda *_: pytest.fail("all feature vectors became a column"))
+    jobs = []
+    run = stay_job.run
+    monkeypatch.setattr(stay_job, "run", lambda *a: jobs.append(run(*a)) or jobs[0])
+    found = {r.stay_id: r.prediction for r in stay_job.score_new_stays(spark, sf0001, scratch_dir).collect()}
+    monkeypatch.setattr(sf.StayFeatures, "transform", own)
+    every = stay_job.prepared_stays(spark, sf0001, labelled_only=False)
+    expected = {r.stay_id: r.prediction for r in jobs[0].model.transform(stay_job.model_frame(every, jobs[0].features)).collect()}
+    assert found == expected
+    right = metrics.accuracy(jobs[0].confusion.select("label", "prediction", F.explode(F.sequence(F.lit(1), "n")))).first()
+    report = jobs[0].report.first()
+    assert (report.test_rows, report.test_error) == (right.n, right.error)
