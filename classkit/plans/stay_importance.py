@@ -31,7 +31,7 @@ def shuffled_errors(test: DataFrame, features: sf.StayFeatures, model) -> DataFr
 
     variants = F.explode(F.array(*(variant(name) for name in [None, *INPUTS])))
     rows = dealt.select("stay_days", variants.alias("v")).select("stay_days", "v.*")
-    scored = model.transform(features.transform(sf.prepare(rows)))
+    scored = stay_job.predict(sf.prepare(rows), features, model, "input_name", sf.LABEL)
     wrong = F.count_if(F.col("prediction") != F.col(sf.LABEL))
     errors = scored.groupBy("input_name").agg(F.count("*").alias("test_rows"), (wrong / F.count("*")).alias("shuffled_error"))
     plain = F.max(F.when(F.col("input_name") == "", F.col("shuffled_error"))).over(Window.partitionBy("test_rows"))
