@@ -20,6 +20,29 @@ def test_empty_files_are_kept_on_request(spark, scratch_dir):
         ("a b/one+%.txt", "x\r\ny"), ("a b/two é.txt", ""), ("three", "")]
 
 
+def test_the_spam_job_reads_every_mail_once(spark, sf0001, scratch_dir):
+    files, lines = text_job.mail_tables(spark, sf0001)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    files = files.select("path", "content")
+    result = text_job.run_on(spark, files.mapInArrow(counted, files.schema), lines, scratch_dir)
+    assert read.value == files.count()
+    assert result.dropped.columns == ["path", "mail_id", "reason"]
+
+
+def test_a_tree_with_empty_files_is_read_once(spark, scratch_dir):
+    for name in ("full", "empty"):  # made-up mails
+        with open(f"{scratch_dir}/{name}", "w") as out:
+            out.write("x" * (name == "full"))
+    plan = corpus.read_corpus(spark, scratch_dir, keep_empty=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 def test_a_missing_folder_is_an_error(spark, scratch_dir):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         text_job.classify_text_files(spark, f"{scratch_dir}/none", scratch_dir, "file:///")
